@@ -10,7 +10,9 @@ from pyspark.sql import types as T
 from ledgerpoint.operators import clustering, spatial
 from ledgerpoint.plans import landing_reports
 from ledgerpoint.schemas import CENTROIDS
+from ledgerpoint.session import scratch_path
 from ledgerpoint.sources import tables
+from ledgerpoint.sources.centroid_files import read_centroid_file, write_centroid_file
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("round", T.IntegerType()),
@@ -20,9 +22,6 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("n", T.LongType()),
 ])
 
-SUMMARY_SCHEMA = "centroid_id int, cx double, cy double"
-
-
 def seeds_of(seed_centroids: DataFrame, seed_set: int) -> DataFrame:
     """The starting centres of one seed set."""
     return seed_centroids.where(F.col("seed_set") == seed_set) \
@@ -91,6 +90,12 @@ def kmeans_all_seed_sets(points: DataFrame, seed_centroids: DataFrame, max_round
         rows, "seed_set int, centroid_id int, cx double, cy double")
 
 
+def centroid_file_roundtrip(seeds: DataFrame, path: str) -> DataFrame:
+    """Write the seeds as a centroid file at ``path`` and read it back."""
+    write_centroid_file(seeds, path)
+    return read_centroid_file(seeds.sparkSession, path)
+
+
 # --------------------------------------------------------------------------
 # Runners over a data folder
 # --------------------------------------------------------------------------
@@ -166,3 +171,9 @@ def run_distance_outliers_from_files(spark: SparkSession, data_dir: str, r: int
                                      k: int = 3) -> DataFrame:
     points = landing_reports.checked_points(tables.landing_lines(spark, data_dir))
     return spatial.distance_outliers(points, r, k)
+
+
+def run_centroid_file_roundtrip(spark: SparkSession, data_dir: str, seed_set: int = 2) -> DataFrame:
+    """Round trip through a fresh folder under the shared checkpoint root."""
+    path = scratch_path(spark, "centroids")
+    return centroid_file_roundtrip(_seeds(spark, data_dir, seed_set), path)
