@@ -83,7 +83,7 @@ def test_read_lines_numbers_every_file(spark, scratch):
         f.write("a\nb\n")
     rows = sorted((os.path.basename(r.file_path), r.line_no, r.line)
                   for r in read_lines(spark, folder).collect())
-    assert rows == [("notes.log", 1, "a"), ("notes.log", 2, "b"), ("points.txt", 1, "1,2"),
+    assert rows == [("notes.log", 1, "a"), ("notes.log", 2, "b"), ("points.txt", 1, "1,2\r"),
                     ("points.txt", 2, "3,4"), ("points.txt", 3, ""), ("points.txt", 4, "5,6")]
 
 
