@@ -12,14 +12,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the plans rely on: adaptive execution re-plans joins from runtime
-# sizes (broadcast only what is measured to be small) and splits skewed
-# shuffle partitions; the Python side exchanges data with Arrow.
+# sizes (it broadcasts a side only when its measured size is under Spark's
+# default threshold) and splits skewed shuffle partitions; the Python side
+# exchanges data with Arrow.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
