@@ -16,6 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def project_columns(df: DataFrame, columns: dict[str, str] | list[str]) -> DataFrame:
+    """Keep (and optionally rename) columns: a list keeps names, a mapping
+    ``{new_name: existing_column}`` renames."""
+    if isinstance(columns, dict):
+        return df.select(*[F.col(src).alias(dst) for dst, src in columns.items()])
+    return df.select(*columns)
+
+
 def filter_between(df: DataFrame, column: str, lo, hi) -> DataFrame:
     """Rows with ``lo <= column <= hi``; NULLs never qualify."""
     return df.where(F.col(column).between(lo, hi))
@@ -44,6 +52,47 @@ def group_count(df: DataFrame, key: str, counted: str | None = None,
     return df.groupBy(key).agg(measure.alias(name))
 
 
+def group_sum(df: DataFrame, key: str, column: str, name: str = "total") -> DataFrame:
+    """Sum of ``column`` per key (NULLs skipped; NULL when all are NULL)."""
+    return df.groupBy(key).agg(F.sum(column).alias(name))
+
+
+def group_min(df: DataFrame, key: str, column: str, name: str | None = None) -> DataFrame:
+    return df.groupBy(key).agg(F.min(column).alias(name or f"min_{column}"))
+
+
+def group_stats(df: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """Min, max and mean per composite key; the mean is the exact sum
+    divided once by the row count, as a double."""
+    return df.groupBy(*keys).agg(
+        F.min(column).alias(f"min_{column}"), F.max(column).alias(f"max_{column}"),
+        (F.sum(column).cast("double") / F.count(F.lit(1))).alias(f"avg_{column}"))
+
+
+def global_min(df: DataFrame, column: str) -> DataFrame:
+    """One-row table with the minimum of ``column`` over the whole table."""
+    return df.agg(F.min(column).alias(f"min_{column}"))
+
+
+def join_full_outer(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Full outer equi-join; the key column is the coalesced key."""
+    return left.join(right, key, "full")
+
+
+def join_inner(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    return left.join(right, key, "inner")
+
+
+def join_broadcast(big: DataFrame, small: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """Inner join that replicates ``small`` to every task when it is proven
+    small: its row count is checked against ``max_rows`` (one count job),
+    and beyond the bound the join stays a shuffled join, which adaptive
+    execution may still convert from measured sizes."""
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), key, "inner")
+    return big.join(small, key, "inner")
+
+
 def group_min_max(df: DataFrame, key: str, column: str) -> DataFrame:
     return df.groupBy(key).agg(F.min(column).alias(f"min_{column}"),
                                F.max(column).alias(f"max_{column}"))
