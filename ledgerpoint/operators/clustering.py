@@ -226,7 +226,9 @@ class KMeansRun:
         return len(self.rounds) - 1
 
 
-def _seed_list(seeds: DataFrame) -> list[Centroid]:
+def seed_list(seeds: DataFrame) -> list[Centroid]:
+    """Collect a seed set (one set of starting centres, bounded by k rows)
+    as sorted ``(centroid_id, cx, cy)``; empty or repeated ids are rejected."""
     rows = seeds.select("centroid_id", "cx", "cy").collect()
     if not rows:
         raise ValueError("the seed set is empty")
@@ -273,7 +275,7 @@ def kmeans(points: DataFrame, seeds: DataFrame | list[Centroid], max_rounds: int
     """
     if max_rounds < 1:
         raise ValueError("max_rounds must be at least 1")
-    current = seeds if isinstance(seeds, list) else _seed_list(seeds)
+    current = seeds if isinstance(seeds, list) else seed_list(seeds)
     if not current:
         raise ValueError("the seed set is empty")
     spark = points.sparkSession

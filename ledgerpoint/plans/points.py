@@ -51,12 +51,12 @@ def kmeans_round_history(points: DataFrame, seeds: DataFrame, max_rounds: int =
 
 def kmeans_single_round(points: DataFrame, seeds: DataFrame) -> DataFrame:
     """One round from the seeds: new positions and cluster sizes."""
-    return clustering.centroid_update(points, clustering._seed_list(seeds))
+    return clustering.centroid_update(points, clustering.seed_list(seeds))
 
 
 def assign_nearest_centroid(points: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every point with its nearest seed and the squared distance to it."""
-    return clustering.assign_nearest(points, clustering._seed_list(seeds))
+    return clustering.assign_nearest(points, clustering.seed_list(seeds))
 
 
 def kmeans_cluster_summary(points: DataFrame, seeds: DataFrame, max_rounds: int = 6,

@@ -158,7 +158,7 @@ def test_kmeans_history_and_summary_laws(spark, sf_mid):
     assert summary.agg(F.sum("n")).first()[0] == n_points
     seeds = pp.seeds_of(spark.read.parquet(f"{sf_mid}/seed_centroids.parquet"), 1)
     start = clustering.assign_nearest(spark.read.parquet(f"{sf_mid}/plane_points.parquet"),
-                                      clustering._seed_list(seeds)).agg(F.sum("dist2")).first()[0]
+                                      clustering.seed_list(seeds)).agg(F.sum("dist2")).first()[0]
     assert summary.agg(F.sum("sse")).first()[0] <= start
 
 
@@ -183,7 +183,7 @@ def test_empty_seed_set_is_rejected(spark, sf_mid):
 
 def test_expression_and_batch_paths_agree(spark, sf_mid, monkeypatch):
     points = spark.read.parquet(f"{sf_mid}/plane_points.parquet")
-    seeds = clustering._seed_list(pp.seeds_of(spark.read.parquet(f"{sf_mid}/seed_centroids.parquet"), 2))
+    seeds = clustering.seed_list(pp.seeds_of(spark.read.parquet(f"{sf_mid}/seed_centroids.parquet"), 2))
     # Made-up extra point exactly between two seeds, to exercise a tie.
     tie = spark.createDataFrame([(5360, 3145), (0, 0)], "x long, y long")
     points = points.unionByName(tie)
