@@ -71,6 +71,16 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 85) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def drop_near_duplicates(docs: DataFrame, similarity_percent: int = 85) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates, with all its columns.
+
+    Of rows that repeat a ``doc_id`` one stays; rows without an id all stay.
+    """
+    dropped = near_duplicates(docs, similarity_percent).where("NOT kept").select("doc_id")
+    return (docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+            .unionByName(docs.where("doc_id IS NULL")).select(*docs.columns))
+
+
 def _regions(classes: DataFrame) -> DataFrame:
     """``region`` and ``members`` (sorted class ids): the neighbourhoods to compare."""
     entries = classes.select("class_id", "signature").mapInArrow(

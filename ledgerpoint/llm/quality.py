@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import eq
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerpoint.llm.boosting import BoostedTrees, fit
-from ledgerpoint.llm.storage import saved
 from ledgerpoint.sources.tables import read_table
 
 # Labelled documents that the trees are fitted to, at most.
@@ -38,33 +38,51 @@ for _column, _members in enumerate(BYTE_GROUPS.values()):
     _GROUP_OF[list(_members), _column] = 1
 
 
+def held_out(doc_id: Column) -> Column:
+    """Every fifth id, picked by a checksum; its label is never learnt from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> BoostedTrees:
+    """Learn ``labels.quality`` (0 or 1) from the texts of a bounded sample of labelled documents."""
+    # The sample has a fixed number of ids at most, so it can be sent to every task.
+    sample = (labels.where("quality IN (0, 1)").where(~held_out(F.col("doc_id")))
+              .groupBy("doc_id").agg(F.max("quality").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    known = (docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(sample), "doc_id")
+             .mapInArrow(_measure_batches, "label int, features array<float>").toPandas())
+    return fit(np.array(known["features"].tolist(), dtype=np.float32), known["label"].to_numpy())
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Score every document for quality, as learnt from ``labels.quality``.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
-    ``quality`` (0 or 1).  Returns ``doc_id``, ``held_out``, ``score`` (0 to 1)
-    and ``predicted``.  A fifth of the ids, picked by a checksum, is held out
-    and never learnt from, so that accuracy can be measured there.  NULL and
-    empty texts have statistics of zero and get a score like any other text.
-    Without labels every score is one half.
+    ``quality``.  Returns ``doc_id``, ``held_out``, ``score`` (0 to 1) and
+    ``predicted`` (1 from ``ACCEPTED_SCORE`` on).  Accuracy can be measured on the
+    held-out documents.  NULL and empty texts have statistics of zero and get a
+    score like any other text.  Without labels every score is one half.
     """
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    measured = saved(docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-                     .mapInArrow(_measure_batches, "doc_id long, features array<float>")
-                     .withColumn("held_out", held_out), "statistics")
-    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sample = (measured.where("NOT held_out").join(known, "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-              .select("features", "quality").toPandas())
-    trees = fit(np.array(sample["features"].tolist(), dtype=np.float32), sample["quality"].to_numpy())
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _score_batches(batches, trees)
-
-    return (measured.mapInArrow(score, "doc_id long, held_out boolean, score double")
+    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                        _score(fit_quality(docs, labels, sample_rows))(F.col("text").cast("binary")).alias("score"))
             .withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int")))
 
 
+def keep_accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text the classifier accepts, with all their columns."""
+    score = _score(fit_quality(docs, labels))
+    return docs.where(score(F.col("text").cast("binary")) >= ACCEPTED_SCORE)
+
+
+def _score(trees: BoostedTrees) -> Callable[[Column], Column]:
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        rows = np.array([text_statistics(text) for text in texts], dtype=np.float32)
+        return pd.Series(trees.probability(rows) if len(rows) else [], dtype="float64")
+
+    return score
+
+
 def text_statistics(text: bytes | None) -> list[float]:
     """Length, shares of byte groups, and how varied words and lines are."""
     text = text or b""
@@ -91,16 +109,8 @@ def text_statistics(text: bytes | None) -> list[float]:
 def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [text_statistics(text.as_py()) for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()),
-                                          pa.array(rows, pa.list_(pa.float32()))], ["doc_id", "features"])
-
-
-def _score_batches(batches: Iterator[pa.RecordBatch], trees: BoostedTrees) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            rows = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"),
-                                              pa.array(trees.probability(rows))], ["doc_id", "held_out", "score"])
+        yield pa.RecordBatch.from_arrays([batch.column("label").cast(pa.int32()),
+                                          pa.array(rows, pa.list_(pa.float32()))], ["label", "features"])
 
 
 def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

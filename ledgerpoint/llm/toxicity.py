@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -40,7 +41,7 @@ class SeverityModel:
 
     def above(self, rows: list[np.ndarray]) -> np.ndarray:
         """P(grade > k) per row of feature numbers and step k."""
-        total = np.array([self.weights[row].sum() for row in rows])
+        total = np.array([self.weights[row].sum() for row in rows], dtype=np.float64)
         return _sigmoid(total[:, None] - self.thresholds)
 
 
@@ -85,7 +86,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_SAMPL
         parts = WordParts(model.index)
         for batch in batches:
             rows = [parts.of_text(text.as_py()) for text in batch.column("text")]
-            above = model.above(rows) if rows else np.zeros((0, 2))
+            above = model.above(rows)
             seen = np.array([len(row) > 0 for row in rows], dtype=bool)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(above.sum(axis=1) * seen),
@@ -95,6 +96,19 @@ def toxicity(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_SAMPL
             .withColumn("toxic", F.col("p_toxic") >= 0.5))
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that aren't toxic, with all their columns."""
+    model = fit_severity(docs, labels, TOXIC_SAMPLE, CLEAN_SAMPLE)
+
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        parts = WordParts(model.index)
+        rows = [parts.of_text(text) for text in texts]
+        return pd.Series([not len(row) or above[0] < 0.5 for row, above in zip(rows, model.above(rows))], dtype=bool)
+
+    return docs.where(clean("text"))
+
+
 def fit_severity(docs: DataFrame, labels: DataFrame, toxic_sample: int, clean_sample: int) -> SeverityModel:
     """Choose features and fit the model on a bounded sample of labelled documents."""
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("is_toxic"))
