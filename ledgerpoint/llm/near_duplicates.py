@@ -20,6 +20,7 @@ yields at most one link for each of its documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -89,23 +90,25 @@ def _regions(classes: DataFrame) -> DataFrame:
     shared = saved(entries.join(sizes, "prefix"), "prefixes")
     small = shared.where(F.col("size") <= REGION_LIMIT).select("class_id", F.col("prefix").alias("region"))
 
-    crowded = shared.where(F.col("size") > REGION_LIMIT)
-    trees = crowded.groupBy("class_id").agg(F.collect_set("tree").alias("trees"))
-    deeper = saved(classes.select("class_id", "signature").join(trees, "class_id")
-                   .mapInArrow(_deep_batches, "class_id long, tree int, depth int, prefix long"), "deeper")
-    deep_sizes = deeper.groupBy("prefix").agg(F.count("*").alias("size"), F.min("class_id").alias("leader"))
-    chosen = (deeper.join(deep_sizes, "prefix")
-              .where((F.col("size") <= REGION_LIMIT) | (F.col("depth") == DEPTHS[-1]))
-              .groupBy("class_id", "tree")
-              .agg(F.min_by(F.struct("prefix", "size", "leader"), "depth").alias("at")))
-    # Documents that agree on the longest prefix and still are too many meet in
-    # blocks, and each block also holds the leader of them all.
-    blocks = F.ceil(F.col("at.size") / (REGION_LIMIT // 2))
-    part = F.when(F.col("at.size") > REGION_LIMIT, F.pmod(F.xxhash64("class_id"), blocks)).otherwise(F.lit(0))
-    placed = chosen.select("class_id", "at", F.xxhash64("at.prefix", part).alias("region"))
-    leaders = (placed.where(F.col("at.size") > REGION_LIMIT)
-               .select(F.col("at.leader").alias("class_id"), "region").distinct())
-    return (small.unionByName(placed.select("class_id", "region")).unionByName(leaders)
+    trees = shared.where(F.col("size") > REGION_LIMIT).groupBy("class_id").agg(F.collect_set("tree").alias("trees"))
+    crowded = saved(classes.select("class_id", "signature").join(trees, "class_id")
+                    .mapInArrow(_deep_batches, "class_id long, prefixes array<long>"), "crowded")
+    found = [small]
+    for longer in range(1, len(DEPTHS)):
+        at = crowded.select("class_id", "prefixes").withColumn("prefix", F.col("prefixes")[longer])
+        sizes = at.groupBy("prefix").agg(F.count("*").alias("size"), F.min("class_id").alias("leader"))
+        cut = saved(at.join(sizes, "prefix"), "crowded")
+        found.append(cut.where(F.col("size") <= REGION_LIMIT).select("class_id", F.col("prefix").alias("region")))
+        crowded = cut.where(F.col("size") > REGION_LIMIT)
+        if crowded.isEmpty():
+            break
+    else:
+        # Documents that agree on the longest prefix and still are too many meet in
+        # blocks, and each block also holds the leader of them all.
+        part = F.pmod(F.xxhash64("class_id"), F.ceil(F.col("size") / (REGION_LIMIT // 2)))
+        blocks = crowded.select("class_id", "leader", F.xxhash64("prefix", part).alias("region"))
+        found += [blocks.select("class_id", "region"), blocks.select(F.col("leader").alias("class_id"), "region").distinct()]
+    return (reduce(DataFrame.unionByName, found)
             .groupBy("region").agg(F.sort_array(F.collect_set("class_id")).alias("members"))
             .where(F.size("members") > 1)
             .groupBy("members").agg(F.min("region").alias("region")))
@@ -190,11 +193,9 @@ def _deep_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             rows = np.array([i for i, wanted in enumerate(trees) if tree in wanted], dtype=np.int64)
             if not len(rows):
                 continue
-            for depth, keys in zip(DEPTHS[1:], _prefix_keys(signatures[rows], tree, DEPTHS)[1:]):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[rows]), pa.array(np.full(len(rows), tree, dtype=np.int32)),
-                     pa.array(np.full(len(rows), depth, dtype=np.int32)), pa.array(keys)],
-                    ["class_id", "tree", "depth", "prefix"])
+            keys = np.stack(_prefix_keys(signatures[rows], tree, DEPTHS), axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[rows]), pa.array(list(keys), pa.list_(pa.int64()))], ["class_id", "prefixes"])
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
