@@ -51,11 +51,13 @@ SYMBOL_COUNT = 10
 @dataclass(frozen=True)
 class FormatAutomaton:
     """``following[s, x]`` is the state after symbol ``x`` in state ``s`` and ``log_chance`` its
-    log probability; the last column of ``log_chance`` is that of the end."""
+    log probability; the last column of ``log_chance`` is that of the end.  A token only fits
+    if some example is made of the same symbols: a number of digits alone is no hexadecimal key."""
 
     following: np.ndarray
     log_chance: np.ndarray
     usual: tuple[float, float] = (-np.inf, np.inf)
+    mixes: frozenset[frozenset[int]] = frozenset()
 
     def likelihood(self, token: str) -> float:
         """Mean log probability per character."""
@@ -67,7 +69,11 @@ class FormatAutomaton:
         return float(total + self.log_chance[state, -1]) / (len(token) + 1)
 
     def fits(self, token: str) -> bool:
-        return self.usual[0] <= self.likelihood(token) <= self.usual[1]
+        return mix_of(token) in self.mixes and self.usual[0] <= self.likelihood(token) <= self.usual[1]
+
+
+def mix_of(token: str) -> frozenset[int]:
+    return frozenset(SYMBOLS[char] for char in token)
 
 
 def base_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -168,7 +174,8 @@ def infer_automaton(examples: list[str]) -> FormatAutomaton:
     chance += passed
     automaton = FormatAutomaton(following, np.log(chance / chance.sum(axis=1, keepdims=True)))
     usual = np.quantile([automaton.likelihood(example) for example in examples], [TAIL, 1 - TAIL])
-    return FormatAutomaton(following, automaton.log_chance, (float(usual[0]), float(usual[1])))
+    return FormatAutomaton(following, automaton.log_chance, (float(usual[0]), float(usual[1])),
+                           frozenset(map(mix_of, examples)))
 
 
 def scan(docs: DataFrame) -> DataFrame:
