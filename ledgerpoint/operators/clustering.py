@@ -1,15 +1,11 @@
 """Lloyd's k-means from caller-supplied seeds.
 
-The centroids of a round are a handful of rows, so they travel inside the
-plan as literals: the nearest centroid of a point is a few built-in
-expressions (an array of squared distances, ``array_min`` and
-``array_position``) evaluated inside whole-stage code generation, with no
-join and no shuffle of points.  Each
-round is then one aggregation per centroid whose partial sums are combined
-on the map side, so the only data moved per round is at most ``k`` rows per
-task, and only ``k`` rows reach the driver.
-
-Sums are exact (BIGINT) and divided once, so results do not depend on how
+The centroids of a round are a handful of rows, so they travel with the task:
+a vectorised NumPy step finds the nearest centroid of each point of an Arrow
+batch and returns partial sums, with no join and no shuffle of points.  Only
+these sums are moved, and only ``k`` rows reach the driver.
+
+Sums are exact for any BIGINT coordinates and divided once, so results do not depend on how
 the points are split.  Ties go to the lowest ``centroid_id``.  A centroid
 that attracts no point disappears, so identical seeds merge.
 
@@ -26,23 +22,16 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 Centroid = tuple[int, float, float]
 
-# Up to this many centroids the nearest-centroid search is built-in
-# expressions.  Beyond it the generated code for one row outgrows what the
-# JVM's just-in-time compiler accepts for a single method (measured: 100
-# centroids ran 15-25x slower), so the search runs as a vectorised NumPy
-# step over Arrow batches instead.  Both paths compute the same float64
-# distances in the same order and break ties toward the lowest id.
-EXPRESSION_LIMIT = 8
-
 # Largest number of point-by-centroid distances held at once per batch.
 DISTANCE_BLOCK = 2_000_000
+LOW_HALF = 0xFFFFFFFF
 
 ROUND_SCHEMA = T.StructType([
     T.StructField("centroid_id", T.IntegerType()),
@@ -64,46 +53,6 @@ def _ordered(centroids: list[Centroid]) -> list[Centroid]:
     return ordered
 
 
-def distances(centroids: list[Centroid], x: Column, y: Column) -> Column:
-    """Array of squared distances to the centroids, in ``centroid_id`` order."""
-    xd, yd = x.cast("double"), y.cast("double")
-    terms = []
-    for _, cx, cy in _ordered(centroids):
-        dx = xd - F.lit(float(cx))
-        dy = yd - F.lit(float(cy))
-        terms.append(dx * dx + dy * dy)
-    return F.array(*terms)
-
-
-def nearest_position(dist: Column) -> Column:
-    """1-based position of the smallest distance; the first one on a tie,
-    which is the lowest ``centroid_id``."""
-    return F.array_position(dist, F.array_min(dist)).cast("int")
-
-
-def _lookup(centroids: list[Centroid], position: Column, index: int, cast: str) -> Column:
-    values = F.array(*[F.lit(c[index]).cast(cast) for c in _ordered(centroids)])
-    return F.element_at(values, position)
-
-
-def with_nearest(points: DataFrame, centroids: list[Centroid]) -> DataFrame:
-    """Add ``centroid_id, cx, cy, dist2`` of the nearest centroid.
-
-    The distance array is computed once per row in its own projection, so
-    the minimum and its position read the same values; the per-centroid
-    literals fold into constant arrays.
-    """
-    with_dist = points.withColumn("_dist", distances(centroids, F.col("x"), F.col("y")))
-    pos = nearest_position(F.col("_dist"))
-    located = with_dist.withColumn("_pos", pos).withColumn("dist2", F.array_min("_dist"))
-    return located.select(
-        *points.columns,
-        _lookup(centroids, F.col("_pos"), 0, "int").alias("centroid_id"),
-        _lookup(centroids, F.col("_pos"), 1, "double").alias("cx"),
-        _lookup(centroids, F.col("_pos"), 2, "double").alias("cy"),
-        "dist2")
-
-
 def _arrays(centroids: list[Centroid]):
     ordered = _ordered(centroids)
     return (np.array([c[0] for c in ordered], dtype=np.int32),
@@ -153,55 +102,44 @@ def _partial_sum_batches(centroid_sets: dict[int, list[Centroid]]):
             for key, (ids, cx, cy) in prepared.items():
                 pos, _ = _nearest_block(x, y, cx, cy)
                 n = np.bincount(pos, minlength=len(ids)).astype(np.int64)
-                sx = np.zeros(len(ids), dtype=np.int64)
-                sy = np.zeros(len(ids), dtype=np.int64)
-                np.add.at(sx, pos, x)
-                np.add.at(sy, pos, y)
                 keep = n > 0
+                sums = {}
+                for name, half in (("x_high", x >> 32), ("x_low", x & LOW_HALF),
+                                   ("y_high", y >> 32), ("y_low", y & LOW_HALF)):
+                    total = np.zeros(len(ids), dtype=np.int64)
+                    np.add.at(total, pos, half)
+                    sums[name] = total[keep]
                 yield pd.DataFrame({"seed_set": np.full(int(keep.sum()), key, dtype=np.int32),
-                                    "centroid_id": ids[keep], "sx": sx[keep],
-                                    "sy": sy[keep], "n": n[keep]})
+                                    "centroid_id": ids[keep], **sums, "n": n[keep]})
     return partial
 
 
-PARTIAL_SCHEMA = "seed_set int, centroid_id int, sx long, sy long, n long"
+PARTIAL_SCHEMA = ("seed_set int, centroid_id int, x_high long, x_low long, y_high long, y_low long, "
+                  "n long")
 ASSIGN_SCHEMA = "x long, y long, centroid_id int, cx double, cy double, dist2 double"
 
 
-def _means(sums: DataFrame, *keys: str) -> DataFrame:
-    return sums.select(
-        *keys,
-        (F.col("sx").cast("double") / F.col("n").cast("double")).alias("cx"),
-        (F.col("sy").cast("double") / F.col("n").cast("double")).alias("cy"),
-        "n")
+def _means(partial: DataFrame, *keys: str) -> DataFrame:
+    """Mean point and size per key.
+
+    The upper and lower 32 bits of the coordinates are summed apart, so no sum of
+    BIGINT coordinates overflows; the mean is one division of the exact total.
+    """
+    total = lambda half: F.sum(F.col(half).cast("decimal(20,0)"))
+    mean = lambda axis: ((total(f"{axis}_high") * F.lit(2**32) + total(f"{axis}_low"))
+                         .cast("decimal(38,0)").cast("double") / F.sum("n").cast("double"))
+    return partial.groupBy(*keys).agg(mean("x").alias("cx"), mean("y").alias("cy"), F.sum("n").alias("n"))
 
 
 def assign_nearest(points: DataFrame, centroids: list[Centroid]) -> DataFrame:
     """Every point row with its nearest centroid and squared distance."""
-    if len(centroids) > EXPRESSION_LIMIT:
-        return points.select("x", "y").mapInPandas(_assign_batches(centroids), ASSIGN_SCHEMA)
-    return with_nearest(points.select("x", "y"), centroids) \
-        .select("x", "y", "centroid_id", "cx", "cy", "dist2")
+    return points.select("x", "y").mapInPandas(_assign_batches(centroids), ASSIGN_SCHEMA)
 
 
 def centroid_update(points: DataFrame, centroids: list[Centroid]) -> DataFrame:
-    """One Lloyd round: per centroid that got points, the mean point and size.
-
-    ``sum`` over BIGINT coordinates is exact; the mean is one division.
-    """
-    if len(centroids) > EXPRESSION_LIMIT:
-        partial = points.select("x", "y").mapInPandas(
-            _partial_sum_batches({0: centroids}), PARTIAL_SCHEMA)
-        sums = partial.groupBy("centroid_id").agg(
-            F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("n").alias("n"))
-        return _means(sums, "centroid_id")
-    assigned = points.select("x", "y", distances(centroids, F.col("x"), F.col("y")).alias("_dist"))
-    labelled = assigned.select(
-        _lookup(centroids, nearest_position(F.col("_dist")), 0, "int").alias("centroid_id"),
-        "x", "y")
-    sums = labelled.groupBy("centroid_id").agg(
-        F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.count(F.lit(1)).alias("n"))
-    return _means(sums, "centroid_id")
+    """One Lloyd round: per centroid that got points, the mean point and size."""
+    partial = points.select("x", "y").mapInPandas(_partial_sum_batches({0: centroids}), PARTIAL_SCHEMA)
+    return _means(partial, "centroid_id")
 
 
 def moved_at_most(old: list[Centroid], new: list[Centroid], tol: float) -> bool:
@@ -270,7 +208,8 @@ def kmeans(points: DataFrame, seeds: DataFrame | list[Centroid], max_rounds: int
     With ``state_dir`` (a folder shared by the cluster), the seeds and each
     round's centroids are saved as they are produced, and a later call with
     the same folder resumes after the last complete saved round, giving the
-    same result as an uninterrupted run.  The points are persisted for the
+    same result as an uninterrupted run.  A folder with the rounds of other
+    seeds is refused.  The points are persisted for the
     duration of the run and released afterwards.
     """
     if max_rounds < 1:
@@ -284,9 +223,16 @@ def kmeans(points: DataFrame, seeds: DataFrame | list[Centroid], max_rounds: int
     if state_dir:
         saved = _load_rounds(spark, state_dir)
         if saved:
-            history = [[(r.centroid_id, r.cx, r.cy, r.n) for r in rows] for rows in saved]
-            current = [(c[0], c[1], c[2]) for c in history[-1]]
-            stopped = bool(saved[-1][0].converged)
+            if [(r.centroid_id, r.cx, r.cy) for r in saved[0]] != sorted(current):
+                raise ValueError(f"{state_dir} holds the rounds of a run from other seeds")
+            # Of the saved rounds, those count that this run would have made.
+            history = [[(r.centroid_id, r.cx, r.cy, r.n) for r in saved[0]]]
+            for rows in saved[1:max_rounds + 1]:
+                if stopped:
+                    break
+                history.append([(r.centroid_id, r.cx, r.cy, r.n) for r in rows])
+                before, current = current, [(r.centroid_id, r.cx, r.cy) for r in rows]
+                stopped = moved_at_most(before, current, tol)
         else:
             history = [[(c[0], c[1], c[2], None) for c in current]]
             _save_round(spark, state_dir, 0, history[0], False)
@@ -328,9 +274,7 @@ def kmeans_many(points: DataFrame, seed_sets: dict[int, list[Centroid]], max_rou
             partial = cached.mapInPandas(
                 _partial_sum_batches({key: current[key] for key in sorted(running)}),
                 PARTIAL_SCHEMA)
-            sums = partial.groupBy("seed_set", "centroid_id").agg(
-                F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("n").alias("n"))
-            result = _means(sums, "seed_set", "centroid_id").collect()
+            result = _means(partial, "seed_set", "centroid_id").collect()
             new: dict[int, list[Centroid]] = {key: [] for key in running}
             for r in result:
                 new[int(r.seed_set)].append((int(r.centroid_id), float(r.cx), float(r.cy)))

@@ -219,6 +219,10 @@ def run_customer_spend_range_from_files(spark: SparkSession, data_dir: str) -> D
     return customer_spend_range_from_files(_lines(spark, data_dir))
 
 
+def run_customer_spend_demographics_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_spend_demographics_from_files(_lines(spark, data_dir))
+
+
 def run_spend_by_age_gender_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend_by_age_gender_from_files(_lines(spark, data_dir))
 

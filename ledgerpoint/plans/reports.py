@@ -303,3 +303,21 @@ def run_transaction_counts_from_purchases(spark: SparkSession, data_dir: str) ->
 
 def run_customer_profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_profile_lines(run_customer_profile(spark, data_dir))
+
+
+def spend_by_country(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Customers, purchases and total spend per country code.
+
+    Purchases are added up per customer before the join.  Those of unknown
+    customers belong to the NULL country, like those of customers without a code.
+    """
+    spend = purchases.groupBy("cust_id").agg(F.count(F.lit(1)).alias("bought"), F.sum("total").alias("spent"))
+    return (shoppers.select("cust_id", "country_code", F.lit(1).alias("known")).join(spend, "cust_id", "full_outer")
+            .groupBy("country_code")
+            .agg(F.count("known").alias("num_customers"),
+                 F.coalesce(F.sum("bought"), F.lit(0)).alias("num_purchases"),
+                 F.coalesce(F.sum("spent"), F.lit(0)).cast(SUM_TYPE).alias("total_spend")))
+
+
+def run_spend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend_by_country(tables.shoppers(spark, data_dir), tables.purchases(spark, data_dir))

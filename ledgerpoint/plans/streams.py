@@ -17,7 +17,7 @@ from ledgerpoint.streaming import profile
 
 def run_streaming_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "profile-stream")
-    purchases = profile.purchase_stream(spark, data_dir, "purchases.parquet")
+    purchases = profile.purchase_stream(spark, tables.stream_path(data_dir, "purchases"))
     query = profile.start_profile_stream(purchases, tables.shoppers(spark, data_dir),
                                          f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
@@ -26,7 +26,7 @@ def run_streaming_customer_profile(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_streaming_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "landing-stream")
-    lines = landing_stream.landing_stream(spark, data_dir, "landing_lines.parquet")
+    lines = landing_stream.landing_stream(spark, tables.stream_path(data_dir, "landing_lines"))
     query = landing_stream.start_landing_ingest(lines, f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return landing_stream.ingest_status(spark, f"{root}/out")

@@ -14,6 +14,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path of a table for a file stream, whether it is one file or a folder of part files.
+
+    A file stream refuses the plain path of a single file, but takes a pattern
+    that matches nothing else.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazily read table ``name`` from ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -28,12 +28,10 @@ KINDS = ["customers", "transactions", "points"]
 OUTPUTS = KINDS + ["quarantine", "status"]
 
 
-def landing_stream(spark: SparkSession, folder: str, name_glob: str | None = None,
+def landing_stream(spark: SparkSession, folder: str,
                    files_per_batch: int | None = None) -> DataFrame:
     """Landing lines arriving as Parquet files in ``folder``."""
     reader = spark.readStream.schema(LANDING_LINES)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

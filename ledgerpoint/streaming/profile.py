@@ -21,6 +21,7 @@ number of purchases.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,12 +32,10 @@ from ledgerpoint.schemas import PURCHASES
 PROFILE_COLUMNS = ["cust_id", "name", "salary", "num_trans", "total_sum", "min_items"]
 
 
-def purchase_stream(spark: SparkSession, folder: str, name_glob: str | None = None,
+def purchase_stream(spark: SparkSession, folder: str,
                     files_per_batch: int | None = None) -> DataFrame:
     """Purchases arriving as Parquet files in ``folder``."""
     reader = spark.readStream.schema(PURCHASES)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -60,6 +59,16 @@ def write_base(shoppers: DataFrame, table_dir: str) -> None:
     base.write.mode("overwrite").parquet(f"{table_dir}/base")
 
 
+def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is none; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def start_profile_stream(purchases: DataFrame, shoppers: DataFrame, table_dir: str,
                          checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Start the streaming profile job writing to ``table_dir``.
@@ -67,9 +76,7 @@ def start_profile_stream(purchases: DataFrame, shoppers: DataFrame, table_dir: s
     ``purchases`` is a streaming DataFrame; ``shoppers`` a static one.
     """
     spark = purchases.sparkSession
-    try:
-        spark.read.parquet(f"{table_dir}/base").limit(1).collect()
-    except Exception:
+    if _read_if_there(spark, f"{table_dir}/base") is None:
         write_base(shoppers, table_dir)
 
     measures = purchases.groupBy("cust_id").agg(
@@ -91,11 +98,9 @@ def start_profile_stream(purchases: DataFrame, shoppers: DataFrame, table_dir: s
 def read_profile_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current profile: per ``cust_id``, its row from the latest batch."""
     base = spark.read.parquet(f"{table_dir}/base").withColumn("batch_id", F.lit(-1))
-    try:
-        changes = spark.read.parquet(f"{table_dir}/changes")
-        rows = base.unionByName(changes.select(*PROFILE_COLUMNS, F.col("batch_id").cast("int")))
-    except Exception:
-        rows = base
+    changes = _read_if_there(spark, f"{table_dir}/changes")
+    rows = base if changes is None else base.unionByName(
+        changes.select(*PROFILE_COLUMNS, F.col("batch_id").cast("int")))
     latest = rows.groupBy("cust_id").agg(
         F.max(F.struct("batch_id", *PROFILE_COLUMNS[1:])).alias("_r"))
     return latest.select("cust_id", *[F.col(f"_r.{c}").alias(c) for c in PROFILE_COLUMNS[1:]])

@@ -181,15 +181,21 @@ def test_empty_seed_set_is_rejected(spark, sf_mid):
         pp.run_kmeans_from_seeds(spark, sf_mid, 99)
 
 
-def test_expression_and_batch_paths_agree(spark, sf_mid, monkeypatch):
-    points = spark.read.parquet(f"{sf_mid}/plane_points.parquet")
-    seeds = clustering.seed_list(pp.seeds_of(spark.read.parquet(f"{sf_mid}/seed_centroids.parquet"), 2))
-    # Made-up extra point exactly between two seeds, to exercise a tie.
-    tie = spark.createDataFrame([(5360, 3145), (0, 0)], "x long, y long")
-    points = points.unionByName(tie)
-    results = {}
-    for limit in (0, 1000):
-        monkeypatch.setattr(clustering, "EXPRESSION_LIMIT", limit)
-        results[limit] = (sorted(tuple(r) for r in clustering.centroid_update(points, seeds).collect()),
-                          sorted(tuple(r) for r in clustering.assign_nearest(points, seeds).collect()))
-    assert results[0] == results[1000]
+@pytest.mark.parametrize("count", [1, 8, 9, 100])
+def test_means_of_very_large_coordinates_are_exact(spark, count):
+    # Made-up points near the limit of BIGINT, whose plain sum would overflow.
+    far = 5 * 10**18
+    points = spark.createDataFrame([(far, -far), (far + 1024, -far)], "x long, y long")
+    seeds = [(0, float(far), float(-far))] + [(i, float(-i), 0.0) for i in range(1, count)]
+    found = [tuple(r) for r in clustering.centroid_update(points, seeds).collect()]
+    assert found == [(0, float(far + 512), float(-far), 2)]
+
+
+def test_rounds_of_other_seeds_are_refused(spark, scratch):
+    points = spark.createDataFrame([(0, 0), (10, 10), (11, 10)], "x long, y long")
+    first = [(0, 0.0, 0.0), (1, 5.0, 5.0)]
+    run = clustering.kmeans(points, first, state_dir=f"{scratch}/state")
+    with pytest.raises(ValueError):
+        clustering.kmeans(points, [(0, 9.0, 9.0)], state_dir=f"{scratch}/state")
+    shorter = clustering.kmeans(points, first, max_rounds=1, state_dir=f"{scratch}/state")
+    assert shorter.rounds == run.rounds[:2]

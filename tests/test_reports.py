@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerpoint.plans import reports
+from ledgerpoint.plans import landing_reports, reports
 from ledgerpoint.plans.sql import reference_sql
 from tests.helpers import assert_same_rows, sql_rows
 
@@ -99,3 +99,18 @@ def test_totals_law(spark, sf_mid):
     totals = reports.run_customer_totals(spark, sf_mid)
     n = spark.read.parquet(f"{sf_mid}/purchases.parquet").count()
     assert totals.agg({"num_trans": "sum"}).first()[0] == n
+
+
+def test_spend_by_country_accounts_for_every_row(spark, odd_dir):
+    rows = reports.run_spend_by_country(spark, odd_dir).collect()
+    purchases = spark.read.parquet(f"{odd_dir}/purchases.parquet")
+    assert len({r.country_code for r in rows}) == len(rows)
+    assert sum(r.num_customers for r in rows) == spark.read.parquet(f"{odd_dir}/shoppers.parquet").count()
+    assert sum(r.num_purchases for r in rows) == purchases.count()
+    assert sum(r.total_spend for r in rows) == purchases.agg({"total": "sum"}).first()[0]
+
+
+def test_demographics_from_files_are_the_first_pass(spark, sf_small):
+    first = landing_reports.run_customer_spend_demographics_from_files(spark, sf_small)
+    assert_same_rows(reports.spend_by_age_gender_from_spend(first),
+                     [tuple(r) for r in landing_reports.run_spend_by_age_gender_from_files(spark, sf_small).collect()])

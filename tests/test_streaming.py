@@ -71,3 +71,12 @@ def test_landing_ingest_survives_restart(spark, odd_dir, scratch):
                          spark_rows(landing.well_formed_rows(lines, kind)))
     assert_same_rows(ingest.read_output(spark, out, "quarantine"),
                      spark_rows(landing.quarantine(lines)))
+
+
+def test_tables_stored_as_folders_are_streamed_whole(spark, sf_small, scratch):
+    for name in ("shoppers", "purchases", "landing_lines"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    streamed = streams.run_streaming_customer_profile(spark, scratch)
+    assert_same_rows(streamed, [tuple(r) for r in reports.run_customer_profile(spark, sf_small).collect()])
+    lines = streams.run_streaming_landing_ingest(spark, scratch)
+    assert_same_rows(lines, [tuple(r) for r in streams.run_streaming_landing_ingest(spark, sf_small).collect()])
