@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 INTEGER_TOKEN = r"^-?[0-9]+\z"
 MONEY_TOKEN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+# A delivered amount has at most ten digits before the point, leading zeros included.
+MONEY_FIELD = r"^-?[0-9]{1,10}(\.[0-9]{1,2})?\z"
 
 
 def file_name(path: Column) -> Column:

@@ -91,31 +91,31 @@ def _assign_batches(centroids: list[Centroid]):
 
 
 def _partial_sum_batches(centroid_sets: dict[int, list[Centroid]]):
-    """Per Arrow batch and seed set: exact coordinate sums and counts per
-    nearest centroid (a map-side combine: at most k rows per batch)."""
+    """Per task and seed set: exact coordinate sums, counts and squared error per
+    nearest centroid (a map-side combine: at most k rows per task)."""
     prepared = {key: _arrays(cs) for key, cs in centroid_sets.items()}
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {key: np.zeros((5, len(ids)), dtype=np.int64) for key, (ids, _, _) in prepared.items()}
+        errors = {key: np.zeros(len(ids)) for key, (ids, _, _) in prepared.items()}
         for pdf in batches:
             x = pdf["x"].to_numpy(np.int64)
             y = pdf["y"].to_numpy(np.int64)
             for key, (ids, cx, cy) in prepared.items():
-                pos, _ = _nearest_block(x, y, cx, cy)
-                n = np.bincount(pos, minlength=len(ids)).astype(np.int64)
-                keep = n > 0
-                sums = {}
-                for name, half in (("x_high", x >> 32), ("x_low", x & LOW_HALF),
-                                   ("y_high", y >> 32), ("y_low", y & LOW_HALF)):
-                    total = np.zeros(len(ids), dtype=np.int64)
-                    np.add.at(total, pos, half)
-                    sums[name] = total[keep]
-                yield pd.DataFrame({"seed_set": np.full(int(keep.sum()), key, dtype=np.int32),
-                                    "centroid_id": ids[keep], **sums, "n": n[keep]})
+                pos, best = _nearest_block(x, y, cx, cy)
+                for total, part in zip(sums[key], (x >> 32, x & LOW_HALF, y >> 32, y & LOW_HALF, 1)):
+                    np.add.at(total, pos, part)
+                errors[key] += np.bincount(pos, best, minlength=len(ids))
+        for key, (ids, _, _) in prepared.items():
+            keep = sums[key][-1] > 0
+            yield pd.DataFrame({"seed_set": np.full(int(keep.sum()), key, dtype=np.int32), "centroid_id": ids[keep],
+                                **dict(zip(("x_high", "x_low", "y_high", "y_low", "n"), sums[key][:, keep])),
+                                "sse": errors[key][keep]})
     return partial
 
 
 PARTIAL_SCHEMA = ("seed_set int, centroid_id int, x_high long, x_low long, y_high long, y_low long, "
-                  "n long")
+                  "n long, sse double")
 ASSIGN_SCHEMA = "x long, y long, centroid_id int, cx double, cy double, dist2 double"
 
 
@@ -142,6 +142,12 @@ def centroid_update(points: DataFrame, centroids: list[Centroid]) -> DataFrame:
     return _means(partial, "centroid_id")
 
 
+def cluster_sizes(points: DataFrame, centroids: list[Centroid]) -> DataFrame:
+    """Per centroid that is nearest to any point: number of points and squared error."""
+    partial = points.select("x", "y").mapInPandas(_partial_sum_batches({0: centroids}), PARTIAL_SCHEMA)
+    return partial.groupBy("centroid_id").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"))
+
+
 def moved_at_most(old: list[Centroid], new: list[Centroid], tol: float) -> bool:
     """Rank-wise stop test on independently sorted x and y values."""
     for axis in (1, 2):

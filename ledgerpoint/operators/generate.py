@@ -5,9 +5,10 @@ Every value is a hash of ``(seed, column tag, row key)`` (see
 work, and a retried task rewrites exactly the rows it lost.
 
 Transactions are numbered 1..N without gaps by a two-level prefix sum:
-customers are spread over a fixed number of hash buckets, a window numbers
+customers are ordered by a hash, whose leading bits name a bucket.  A window numbers
 the customers inside each bucket (buckets are balanced by the hash), and a
-table with one row per bucket gives each bucket its offset.  No window ever
+table with one row per bucket gives each bucket its offset.  The numbers follow the
+hash alone, so they don't depend on how many buckets there are.  No window ever
 runs over the whole table.  A customer asking for many transactions is cut
 into fixed-size chunks that are spread over tasks before rows are produced,
 so a customer holding a third of all transactions does not land in one task.
@@ -21,10 +22,6 @@ from pyspark.sql import functions as F
 from ledgerpoint.functions.hashing import random_letters, uniform_int
 from ledgerpoint.functions.text import as_text
 
-# Number of hash buckets for the prefix sum; the per-bucket offset table has
-# exactly this many rows, which bounds what is broadcast.
-DEFAULT_BUCKETS = 256
-
 # Transactions produced from one chunk of a customer's count.
 DEFAULT_CHUNK = 50_000
 
@@ -65,16 +62,19 @@ def generate_centroids(spark: SparkSession, k: int | None = None, seed: int = 0,
         uniform_int(seed, "cy", lo, hi, key).cast("double").alias("cy"))
 
 
-def transaction_id_ranges(counts: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def transaction_id_ranges(counts: DataFrame, buckets: int | None = None) -> DataFrame:
     """Per customer with a positive total count: ``cust_id, n, first_id``.
 
     Repeated customer rows add up their positive counts; NULL, zero and
-    negative counts make nothing.  Ids run from 1 to the grand total.
+    negative counts make nothing.  Ids run from 1 to the grand total.  ``buckets``
+    is rounded up to a power of two; by default there are four per shuffle partition.
     """
+    buckets = buckets or 4 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = max(1, (buckets - 1).bit_length())
     positive = counts.where(F.col("num_trans") > 0) \
         .groupBy("cust_id").agg(F.sum("num_trans").cast("long").alias("n"))
-    bucketed = positive.withColumn("_b", F.pmod(F.xxhash64("cust_id"), F.lit(buckets)))
-    in_bucket = Window.partitionBy("_b").orderBy("cust_id") \
+    bucketed = positive.withColumn("_h", F.xxhash64("cust_id")).withColumn("_b", F.shiftright("_h", 64 - bits))
+    in_bucket = Window.partitionBy("_b").orderBy("_h", "cust_id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = bucketed.withColumn("_before", F.sum("n").over(in_bucket) - F.col("n"))
     totals = bucketed.groupBy("_b").agg(F.sum("n").alias("_bn"))
@@ -84,7 +84,7 @@ def transaction_id_ranges(counts: DataFrame, buckets: int = DEFAULT_BUCKETS) ->
         "cust_id", "n", (F.col("_off") + F.col("_before") + 1).alias("first_id"))
 
 
-def generate_transactions(counts: DataFrame, seed: int = 0, buckets: int = DEFAULT_BUCKETS,
+def generate_transactions(counts: DataFrame, seed: int = 0, buckets: int | None = None,
                           chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Expand ``(cust_id, num_trans)`` into that many transactions per customer.
 

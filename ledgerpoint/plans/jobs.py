@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpoint.functions.text import as_text, join_fields
+from ledgerpoint.functions.text import as_text, file_name, join_fields
 from ledgerpoint.operators import clustering, generate, spatial
 from ledgerpoint.plans import landing_reports as lr
 from ledgerpoint.plans import reports
@@ -26,11 +26,14 @@ from ledgerpoint.sources.centroid_files import read_centroid_file, write_centroi
 from ledgerpoint.sources.text_files import read_lines, write_lines
 
 
-def load_landing(spark: SparkSession, source: str) -> DataFrame:
-    """Landing lines from a Parquet landing table or a folder of text files."""
+def load_landing(spark: SparkSession, source: str, *names: str) -> DataFrame:
+    """Landing lines from a Parquet landing table or a folder of text files.
+
+    Of a folder, only files whose name matches one of ``names`` are read, if given.
+    """
     if source.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(source)
-    return read_lines(spark, source)
+    return read_lines(spark, source, f"{{{','.join(names)}}}" if names else None)
 
 
 def _write_quarantine(lines: DataFrame, out: str) -> None:
@@ -54,12 +57,14 @@ def customer_report_from_files_job(spark: SparkSession, source: str, out: str,
     active, active profile, country sizes) parse every line of the files
     named exactly ``customers.txt`` and ``transactions.txt``.
     """
-    lines = load_landing(spark, source)
     if report in ("least_active_customers", "active_customer_profile"):
-        shoppers, purchases = lr.lenient_shoppers(lines), lr.lenient_purchases(lines)
+        shoppers = lr.lenient_shoppers(load_landing(spark, source, "customers.txt"))
+        purchases = lr.lenient_purchases(load_landing(spark, source, "transactions.txt"))
     elif report == "country_size_extremes":
-        shoppers, purchases = lr.lenient_shoppers(lines), None
+        shoppers, purchases = lr.lenient_shoppers(load_landing(spark, source, "customers.txt")), None
     else:
+        lines = load_landing(spark, source, "*customers.txt*", "*transactions.txt*") \
+            .where(landing.file_kind(file_name(F.col("file_path"))).isin("customers", "transactions"))
         _write_quarantine(lines, out)
         shoppers, purchases = lr.checked_shoppers(lines), lr.checked_purchases(lines)
     write_report_lines(spark, shoppers, purchases, out, report)
@@ -102,7 +107,7 @@ def write_report_lines(spark: SparkSession, shoppers: DataFrame, purchases: Data
 def customer_lines_in_age_range_job(spark: SparkSession, source: str, out: str,
                                     lo: int = 20, hi: int = 50) -> None:
     """``file_name<TAB>line`` for customer lines whose age is in range."""
-    selected = lr.customer_lines_in_age_range(load_landing(spark, source), lo, hi)
+    selected = lr.customer_lines_in_age_range(load_landing(spark, source, "*customers.txt*"), lo, hi)
     write_lines(lr.customer_lines_in_age_range_text(selected), f"{out}/result")
 
 
@@ -111,7 +116,7 @@ def _points_from(spark: SparkSession, source: str, delivered: bool, out: str | N
     (malformed lines quarantined under ``out``)."""
     if not delivered:
         return spark.read.schema(POINTS).parquet(source)
-    lines = load_landing(spark, source)
+    lines = load_landing(spark, source, "*points.txt*")
     if out:
         landing.quarantine(lines).where(F.col("kind") == "points") \
             .write.mode("errorifexists").parquet(f"{out}/quarantine")
@@ -172,5 +177,5 @@ def ingest_job(spark: SparkSession, source: str, out: str) -> None:
 
 def strict_load_job(spark: SparkSession, source: str, kind: str, out: str) -> None:
     """Typed table of one kind, or a failed job naming a malformed line."""
-    landing.load_strict(load_landing(spark, source), kind).write.mode("errorifexists") \
+    landing.load_strict(load_landing(spark, source, f"*{kind}.txt*"), kind).write.mode("errorifexists") \
         .parquet(f"{out}/{kind}")

@@ -67,9 +67,7 @@ def kmeans_cluster_summary(points: DataFrame, seeds: DataFrame, max_rounds: int
     result (at most k rows) is completed with the centroids that got none.
     """
     run = clustering.kmeans(points, seeds, max_rounds, tol)
-    assigned = clustering.assign_nearest(points, run.centroids)
-    per_centroid = assigned.groupBy("centroid_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("dist2").alias("sse"))
+    per_centroid = clustering.cluster_sizes(points, run.centroids)
     finals = centroid_frame(points.sparkSession, run.centroids)
     return finals.join(per_centroid, "centroid_id", "left").select(
         "centroid_id", "cx", "cy",

@@ -130,11 +130,14 @@ def least_active_customers(shoppers: DataFrame, purchases: DataFrame) -> DataFra
     the NULL-id group counts 0 and, when present, holds the minimum alone).
     The minimum is a scalar subquery; only groups equal to it are joined to
     the shoppers.  Shared names give repeated rows.
+
+    The null-safe join keeps Spark from filtering purchases for the join alone, so the
+    minimum and the join share one scan and one shuffle of the counts.
     """
     counts = rel.group_count(purchases, "cust_id", counted="cust_id", name="num_trans")
     fewest = rel.filter_equal_to_min(counts, "num_trans")
-    return fewest.join(shoppers.select("cust_id", "name"), "cust_id", "inner") \
-        .select("name", "num_trans")
+    named = shoppers.where(F.col("cust_id").isNotNull()).select(F.col("cust_id").alias("shopper_id"), "name")
+    return fewest.join(named, F.col("cust_id").eqNullSafe(F.col("shopper_id"))).select("name", "num_trans")
 
 
 def active_customer_profile(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:

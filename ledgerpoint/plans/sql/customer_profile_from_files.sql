@@ -19,7 +19,7 @@ WITH l AS (
        f[4] AS gender,
        CASE WHEN regexp_full_match(f[5], '-?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END AS country_code,
        CASE WHEN regexp_full_match(f[6], '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(f[6] AS DECIMAL(12,2)) END AS salary
-  FROM k WHERE kind = 'customers' AND (len(f) = 6 AND t <> '' AND NOT starts_with(t, chr(65279)) AND CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END IS NOT NULL AND CASE WHEN regexp_full_match(f[3], '-?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END IS NOT NULL AND CASE WHEN regexp_full_match(f[5], '-?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END IS NOT NULL AND CASE WHEN regexp_full_match(f[6], '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(f[6] AS DECIMAL(12,2)) END IS NOT NULL)
+  FROM k WHERE kind = 'customers' AND (len(f) = 6 AND t <> '' AND NOT starts_with(t, chr(65279)) AND CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END IS NOT NULL AND CASE WHEN regexp_full_match(f[3], '-?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END IS NOT NULL AND CASE WHEN regexp_full_match(f[5], '-?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END IS NOT NULL AND CASE WHEN regexp_full_match(f[6], '-?[0-9]{1,10}(\.[0-9]{1,2})?') THEN TRY_CAST(f[6] AS DECIMAL(12,2)) END IS NOT NULL)
 ), shoppers_f AS (
   SELECT cust_id,
          arg_max(name, (file_path, line_no)) AS name,
@@ -30,7 +30,7 @@ WITH l AS (
   FROM wc GROUP BY cust_id
 ), purchases_f AS (
   SELECT CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS trans_id, CASE WHEN regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS cust_id, CASE WHEN regexp_full_match(f[3], '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(f[3] AS DECIMAL(12,2)) END AS total, CASE WHEN regexp_full_match(f[4], '-?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END AS num_items, f[5] AS description
-  FROM k WHERE kind = 'transactions' AND (len(f) = 5 AND t <> '' AND NOT starts_with(t, chr(65279)) AND CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END IS NOT NULL AND CASE WHEN regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END IS NOT NULL AND CASE WHEN regexp_full_match(f[3], '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(f[3] AS DECIMAL(12,2)) END IS NOT NULL AND CASE WHEN regexp_full_match(f[4], '-?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END IS NOT NULL)
+  FROM k WHERE kind = 'transactions' AND (len(f) = 5 AND t <> '' AND NOT starts_with(t, chr(65279)) AND CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END IS NOT NULL AND CASE WHEN regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END IS NOT NULL AND CASE WHEN regexp_full_match(f[3], '-?[0-9]{1,10}(\.[0-9]{1,2})?') THEN TRY_CAST(f[3] AS DECIMAL(12,2)) END IS NOT NULL AND CASE WHEN regexp_full_match(f[4], '-?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END IS NOT NULL)
 ), m AS (
   SELECT cust_id, count(*) AS num_trans, sum(total) AS total_sum, min(num_items) AS min_items
   FROM purchases_f GROUP BY cust_id

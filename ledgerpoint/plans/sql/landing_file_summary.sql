@@ -12,8 +12,8 @@ WITH l AS (
          string_split(t, ',') AS f
   FROM l
 ), c AS (
-  SELECT *, CASE kind WHEN 'customers' THEN (len(f) = 6 AND t <> '' AND NOT starts_with(t, chr(65279)) AND CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END IS NOT NULL AND CASE WHEN regexp_full_match(f[3], '-?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END IS NOT NULL AND CASE WHEN regexp_full_match(f[5], '-?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END IS NOT NULL AND CASE WHEN regexp_full_match(f[6], '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(f[6] AS DECIMAL(12,2)) END IS NOT NULL)
-                   WHEN 'transactions' THEN (len(f) = 5 AND t <> '' AND NOT starts_with(t, chr(65279)) AND CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END IS NOT NULL AND CASE WHEN regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END IS NOT NULL AND CASE WHEN regexp_full_match(f[3], '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(f[3] AS DECIMAL(12,2)) END IS NOT NULL AND CASE WHEN regexp_full_match(f[4], '-?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END IS NOT NULL)
+  SELECT *, CASE kind WHEN 'customers' THEN (len(f) = 6 AND t <> '' AND NOT starts_with(t, chr(65279)) AND CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END IS NOT NULL AND CASE WHEN regexp_full_match(f[3], '-?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END IS NOT NULL AND CASE WHEN regexp_full_match(f[5], '-?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END IS NOT NULL AND CASE WHEN regexp_full_match(f[6], '-?[0-9]{1,10}(\.[0-9]{1,2})?') THEN TRY_CAST(f[6] AS DECIMAL(12,2)) END IS NOT NULL)
+                   WHEN 'transactions' THEN (len(f) = 5 AND t <> '' AND NOT starts_with(t, chr(65279)) AND CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END IS NOT NULL AND CASE WHEN regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END IS NOT NULL AND CASE WHEN regexp_full_match(f[3], '-?[0-9]{1,10}(\.[0-9]{1,2})?') THEN TRY_CAST(f[3] AS DECIMAL(12,2)) END IS NOT NULL AND CASE WHEN regexp_full_match(f[4], '-?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END IS NOT NULL)
                    WHEN 'points' THEN (len(f) = 2 AND t <> '' AND NOT starts_with(t, chr(65279)) AND CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END IS NOT NULL AND CASE WHEN regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END IS NOT NULL) END AS well_formed FROM k
 )
 SELECT file_path, any_value(file_name) AS file_name, any_value(kind) AS kind, count(*) AS lines,

@@ -112,7 +112,8 @@ def _reason(kind: str) -> Column:
     for i, (name, kind_of_field) in enumerate(layout):
         if kind_of_field == "text":
             continue
-        bad = _PARSERS[kind_of_field](tx.field(fields, i)).isNull()
+        token = tx.field(fields, i)
+        bad = ~token.rlike(tx.MONEY_FIELD) if kind_of_field == "money" else _PARSERS[kind_of_field](token).isNull()
         expr = expr.when(bad, F.lit(f"{name} is not a valid {kind_of_field}"))
     return expr
 
@@ -156,16 +157,17 @@ def well_formed_rows(lines: DataFrame, kind: str) -> DataFrame:
 def load_strict(lines: DataFrame, kind: str) -> DataFrame:
     """Typed rows of every line of files of ``kind``, refusing bad input.
 
-    The check is part of the plan: the first malformed line a task meets
-    raises an error naming its file and line number, so the job fails.  A
-    writer then commits nothing, because Spark publishes output only when
-    every task of the job succeeded.
+    The check is part of the plan: every row depends on the first malformed
+    line of the whole input, found by an aggregation of its own.  If there is
+    one, the job fails with its file and line number before it gives any row,
+    also under a limit.
     """
-    rows = _fields(lines_of_kind(lines, kind)).withColumn("_reason", _reason(kind))
-    message = F.concat(F.lit(f"malformed {kind} line "), F.col("file_path"), F.lit(":"),
-                       F.col("line_no").cast("string"), F.lit(" ("), F.col("_reason"), F.lit(")"))
-    checked = rows.where(F.when(F.col("_reason").isNull(), F.lit(True))
-                         .otherwise(F.raise_error(message).cast("boolean")))
+    rows = _fields(lines_of_kind(lines, kind))
+    place = F.concat(F.lit(f"malformed {kind} line "), F.col("file_path"), F.lit(":"),
+                     F.col("line_no").cast("string"), F.lit(" ("), F.col("_reason"), F.lit(")"))
+    fault = rows.withColumn("_reason", _reason(kind)).where(F.col("_reason").isNotNull()) \
+        .agg(F.min_by(place, F.struct("file_path", "line_no"))).scalar()
+    checked = rows.where(F.when(fault.isNull(), F.lit(True)).otherwise(F.raise_error(fault).cast("boolean")))
     return checked.select("file_path", "line_no", *_typed_columns(kind, lenient=False))
 
 

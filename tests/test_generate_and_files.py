@@ -43,6 +43,8 @@ def test_generation_ignores_partitioning_and_follows_seed(spark):
     a = generate.generate_transactions(counts.repartition(1), seed=5, buckets=4, chunk=16)
     b = generate.generate_transactions(counts.repartition(5), seed=5, buckets=4, chunk=16)
     c = generate.generate_transactions(counts, seed=6, buckets=4, chunk=16)
+    d = generate.generate_transactions(counts, seed=5, buckets=64)
+    assert sorted(a.collect()) == sorted(d.collect())
     assert _rows(a) == _rows(b)
     assert _rows(a) != _rows(c)
 

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerpoint.__main__ import main
 from ledgerpoint.plans import jobs, points as pp, reports
 from ledgerpoint.plans import landing_reports as lr
 from ledgerpoint.sources import landing
@@ -18,18 +19,13 @@ def _text(spark, path):
 
 @pytest.fixture(scope="module")
 def delivered(spark, odd_dir, tmp_path_factory):
-    """The odd landing table written out as real text files.
-
-    A byte-order mark at the start of a file is left out, because the text
-    reader cannot see one (it is dropped by Hadoop's line reader).
-    """
+    """The odd landing table written out as real text files."""
     root = str(tmp_path_factory.mktemp("delivered"))
     table = spark.read.parquet(f"{odd_dir}/landing_lines.parquet").toPandas()
     for path, group in table.groupby("file_path"):
         target = os.path.join(root, path)
         os.makedirs(os.path.dirname(target), exist_ok=True)
         lines = list(group.sort_values("line_no")["line"])
-        lines[0] = lines[0].removeprefix("\ufeff")
         with open(target, "w", encoding="utf-8", newline="") as f:
             f.write("\n".join(lines) + "\n")
     return root
@@ -55,17 +51,8 @@ def test_two_pass_report_keeps_its_first_pass(spark, odd_dir, scratch):
     assert all(line.startswith('"') and "\t," in line for line in result)
 
 
-def _table_without_leading_marks(spark, odd_dir, scratch):
-    lines = spark.read.parquet(f"{odd_dir}/landing_lines.parquet")
-    cleaned = lines.withColumn("line", F.when(F.col("line_no") == 1, F.regexp_replace(
-        "line", "^\ufeff", "")).otherwise(F.col("line")))
-    path = os.path.join(scratch, "landing_lines.parquet")
-    cleaned.write.parquet(path)
-    return path
-
-
 def test_jobs_from_text_files_match_table_queries(spark, odd_dir, delivered, scratch):
-    table = _table_without_leading_marks(spark, odd_dir, scratch)
+    table = f"{odd_dir}/landing_lines.parquet"
     for report in ["customer_totals", "least_active_customers", "country_size_extremes"]:
         a, b = os.path.join(scratch, report + "-t"), os.path.join(scratch, report + "-f")
         jobs.customer_report_from_files_job(spark, table, a, report)
@@ -76,7 +63,7 @@ def test_jobs_from_text_files_match_table_queries(spark, odd_dir, delivered, scr
         lr.customer_totals_from_files(spark.read.parquet(table))).collect())
     assert got == want
     quarantined = spark.read.parquet(os.path.join(scratch, "customer_totals-f", "quarantine"))
-    assert quarantined.count() == landing.quarantine(spark.read.parquet(table)).count()
+    assert quarantined.count() == landing.quarantine(spark.read.parquet(table)).where("kind <> 'points'").count()
 
 
 def test_outlier_and_kmeans_jobs(spark, odd_dir, scratch):
@@ -102,7 +89,7 @@ def test_kmeans_from_delivered_points(spark, odd_dir, delivered, scratch):
     prefix = os.path.join(scratch, "kmeans-files")
     final = jobs.kmeans_job(spark, os.path.join(delivered, "landing"), seed_file, prefix,
                             delivered=True)
-    table = _table_without_leading_marks(spark, odd_dir, scratch)
+    table = f"{odd_dir}/landing_lines.parquet"
     points = lr.checked_points(spark.read.parquet(table))
     direct = sorted(tuple(r) for r in pp.kmeans_from_seeds(points, seeds).collect())
     assert final == direct
@@ -128,3 +115,53 @@ def test_generate_and_ingest_jobs(spark, odd_dir, scratch):
     lines = spark.read.parquet(f"{odd_dir}/landing_lines.parquet")
     assert_same_rows(spark.read.parquet(f"{ingest}/points"),
                      spark_rows(landing.well_formed_rows(lines, "points")))
+
+
+@pytest.fixture()
+def two_customers(scratch):
+    """Made-up delivered files: two customers, one malformed line, a mark at the start of the purchases."""
+    folder = os.path.join(scratch, "in", "batch-1")
+    os.makedirs(folder)
+    files = {
+        "customers.txt": "00001,ann,25,female,1,100.00\n00002,bob,60,male,2,50.50\n00003,cy,x,male,1,1.00\n",
+        "transactions.txt": "\ufeff000000009,00001,99.00,9,lost\n000000001,00001,10.00,2,aa\n"
+                            "000000002,00001,-5.50,1,bb\n000000003,00002,7.00,3,cc",
+        "points.txt": "0,0\n0,1\n1,0\n50,50\n50,x\n",
+        "notes.log": "free text\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    return os.path.join(scratch, "in")
+
+
+@pytest.mark.parametrize("report, expected", [
+    ("customer_spend_range", ["1\t1,-5.50,10.00", "2\t2,7.00,7.00"]),
+    ("customer_totals", ["1\tann,2,4.50", "2\tbob,1,7.00"]),
+    ("active_customer_profile", ["ann,100.00,3,103.50,1", "bob,50.50,1,7.00,3"]),
+    ("least_active_customers", ["bob,1"]),
+])
+def test_report_text_from_the_command_line(spark, two_customers, scratch, report, expected):
+    # The last two reports parse leniently, so the marked line counts as a purchase without an id.
+    out = os.path.join(scratch, "out")
+    main(["report-from-files", "--report", report, "--landing", two_customers, "--out", out])
+    assert _text(spark, f"{out}/result") == expected
+
+
+def test_skipped_lines_and_marked_first_line_are_kept_apart(spark, two_customers, scratch):
+    out = os.path.join(scratch, "out")
+    main(["report-from-files", "--report", "customer_totals", "--landing", two_customers, "--out", out])
+    assert sorted((r.kind, r.line_no, r.line[:6]) for r in spark.read.parquet(f"{out}/quarantine").collect()) == [
+        ("customers", 3, "00003,"), ("transactions", 1, "\ufeff00000")]
+
+
+def test_age_range_and_outlier_text(spark, two_customers, scratch):
+    main(["age-range-lines", "--landing", two_customers, "--out", f"{scratch}/ages"])
+    assert _text(spark, f"{scratch}/ages/result") == ["customers.txt\t00001,ann,25,female,1,100.00"]
+    main(["outliers", "--points", two_customers, "--delivered", "--r", "2", "--k", "2", "--out", f"{scratch}/far"])
+    assert _text(spark, f"{scratch}/far/result") == ["50,50\t"]
+
+
+def test_text_reader_opens_only_the_named_files(spark, two_customers):
+    lines = jobs.load_landing(spark, two_customers, "*customers.txt*")
+    assert {os.path.basename(path) for path in lines.inputFiles()} == {"customers.txt"}

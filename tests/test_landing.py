@@ -88,6 +88,20 @@ def test_strict_load_fails_naming_the_line(spark):
         [("d/points.txt", 1, 1, 2), ("d/points.txt", 2, -3, 4)]
 
 
+def test_strict_load_gives_no_row_before_the_whole_check(spark):
+    # Made-up lines: the only malformed one comes last.
+    lines = _lines(spark, [("d/points.txt", i, "1,2") for i in range(1, 100)] + [("d/points.txt", 100, "x")])
+    with pytest.raises(Exception, match="d/points.txt:100"):
+        landing.load_strict(lines.repartition(4), "points").limit(5).collect()
+
+
+def test_delivered_amounts_have_ten_digits_at_most(spark):
+    # Made-up customer lines.
+    lines = _lines(spark, [("customers.txt", 1, "1,a,20,m,1,000000000012.50"), ("customers.txt", 2, "2,b,20,m,1,0000000012.50")])
+    assert [r.line_no for r in landing.quarantine(lines).collect()] == [1]
+    assert [str(r.salary) for r in landing.parse_kind(lines, "customers").collect()] == ["12.50", "12.50"]
+
+
 def test_strict_load_refuses_delivered_data(spark, sf_mid):
     lines = spark.read.parquet(f"{sf_mid}/landing_lines.parquet")
     with pytest.raises(Exception, match="malformed customers line"):

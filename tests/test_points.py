@@ -31,6 +31,11 @@ def _pts(spark, rows):
 OUTLIER_FIXTURE = [(5, 3), (10, 3), (29, 29), (32, 33), (50, 50), (50, 50), (100, 100), (-3, 70)]
 
 
+def test_outliers_with_a_huge_radius(spark):
+    pts = spark.createDataFrame([(0, 0), (10**9, 0), (-3 * 10**9, 0)], "x long, y long")
+    assert [tuple(r) for r in spatial.distance_outliers(pts, 10**9, 1).collect()] == [(-3 * 10**9, 0)]
+
+
 @pytest.mark.parametrize("impl", [spatial.distance_outliers, spatial.distance_outliers_by_pairs])
 def test_outlier_fixture(spark, impl):
     pts = _pts(spark, OUTLIER_FIXTURE)

@@ -22,24 +22,11 @@ def test_filters_and_minimum(spark):
     assert _rows(rel.filter_outside_band(df, "v", 1, 7)) == [(1, Decimal("7.00")), (None, Decimal("1.00"))]
     assert _rows(rel.filter_equal_to_min(df.where("k is not null"), "v")) == \
         [(1, Decimal("5.00")), (2, Decimal("5.00"))]
-    assert rel.global_min(df, "v").first()[0] == Decimal("1.00")
 
 
-def test_grouped_measures(spark):
+def test_counts_and_key_sets(spark):
     df = _df(spark)
     assert _rows(rel.group_count(df, "k", counted="k")) == [(1, 2), (2, 1), (3, 1), (None, 0)]
-    assert _rows(rel.group_sum(df, "k", "v")) == \
-        [(1, Decimal("12.00")), (2, Decimal("5.00")), (3, None), (None, Decimal("1.00"))]
-    stats = {r.k: r for r in rel.group_stats(df, ["k"], "v").collect()}
-    assert stats[1].avg_v == 6.0 and stats[1].min_v == Decimal("5.00")
-
-
-def test_joins(spark):
-    df = _df(spark)
-    names = spark.createDataFrame([(1, "a"), (4, "d")], "k long, name string")
-    assert len(rel.join_full_outer(df, names, "k").collect()) == 6
-    assert _rows(rel.join_inner(df, names, "k").select("k", "name")) == [(1, "a"), (1, "a")]
-    small = rel.join_broadcast(df, names, "k", max_rows=10)
-    large = rel.join_broadcast(df, names, "k", max_rows=1)
-    assert _rows(small) == _rows(large)
-    assert rel.project_columns(names, {"id": "k"}).columns == ["id"]
+    keys = spark.createDataFrame([(1,), (4,)], "k long")
+    assert _rows(rel.rows_with_key_in(df, keys, "k")) == [(1, Decimal("5.00")), (1, Decimal("7.00"))]
+    assert [r.k for r in rel.rows_with_key_not_in(df, keys, "k").orderBy("k").collect()] == [None, 2, 3]

@@ -48,6 +48,21 @@ def test_profile_stream_survives_restart(spark, odd_dir, scratch):
     assert_same_rows(got, spark_rows(reports.customer_profile(shoppers, purchases)))
 
 
+def test_profile_changes_are_folded_into_the_base(spark, odd_dir, scratch):
+    shoppers = spark.read.parquet(f"{odd_dir}/shoppers.parquet")
+    purchases = spark.read.parquet(f"{odd_dir}/purchases.parquet")
+    inbox, table = os.path.join(scratch, "inbox"), os.path.join(scratch, "table")
+    _deliver(_split(purchases, os.path.join(scratch, "staging"), 5), inbox)
+    stream = profile.purchase_stream(spark, inbox, files_per_batch=1)
+    profile.start_profile_stream(stream, shoppers, table, os.path.join(scratch, "ckpt"), fold_every=2).awaitTermination()
+    assert sorted(os.listdir(f"{table}/changes")) == ["after=-1", "after=1", "after=3"]
+    expected = spark_rows(reports.customer_profile(shoppers, purchases))
+    assert_same_rows(profile.read_profile_table(spark, table), expected)
+    # A base that was written but not put in force, as after a stop midway, changes nothing.
+    shoppers.limit(0).write.parquet(f"{table}/base/through=4")
+    assert_same_rows(profile.read_profile_table(spark, table), expected)
+
+
 def test_profile_runner_equals_batch(spark, sf_small):
     got = streams.run_streaming_customer_profile(spark, sf_small)
     assert_same_rows(got, spark_rows(reports.run_customer_profile(spark, sf_small)))
