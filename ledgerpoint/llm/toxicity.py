@@ -1,4 +1,4 @@
-"""Toxicity severity by cumulative-link ordinal regression on parts of words.
+"""Toxicity severity by cumulative-link ordinal regression on words and parts of words.
 
 A document has a severity grade: 0 clean, 1 mild, 2 severe.  One weight vector
 over sparse text features is shared by all grades, and each step between two
@@ -21,13 +21,12 @@ from ledgerpoint.sources.tables import read_table
 # Labelled documents that the model is fitted to, at most, of each kind.
 TOXIC_SAMPLE = 3_000
 CLEAN_SAMPLE = 6_000
-# Features are runs of this many characters within a word, its borders marked.
+# Features are whole words, and runs of this many characters within a word, its borders marked.
 PART_LENGTHS = (4, 5, 6)
-FEATURES = 4_096
-# A feature marks at least this share of the toxic documents of the sample, and
-# is this many times as common there as among clean ones.  Rarer parts mostly
-# come from copies of single documents.
-FEATURE_SHARE, FEATURE_LIFT = 0.03, 30
+# A feature occurs in this many different toxic texts of the sample at least, and is
+# this many times as common there as among clean ones.  The number is fixed, so that
+# languages with a small share of the documents have features too.
+FEATURE_TEXTS, FEATURE_LIFT = 3, 30
 CACHED_WORDS = 400_000
 
 
@@ -66,8 +65,10 @@ class WordParts(dict):
 
 
 def word_parts(word: str) -> list[str]:
+    """The word itself and its parts."""
     word = f"<{word.strip('.,;:!?&%$#*|()')}>"
-    return [word[i:i + n] for n in PART_LENGTHS for i in range(len(word) - n + 1)]
+    parts = [word[i:i + n] for n in PART_LENGTHS for i in range(len(word) - n + 1)]
+    return [word, *parts] if len(word) > 2 else parts
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_SAMPLE,
@@ -116,14 +117,16 @@ def fit_severity(docs: DataFrame, labels: DataFrame, toxic_sample: int, clean_sa
     sample = (known.where("is_toxic = 1").orderBy(*order).limit(toxic_sample)
               .unionByName(known.where("is_toxic = 0").orderBy(*order).limit(clean_sample)))
     # The sample has a fixed number of ids at most, so it can be sent to every task.
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "is_toxic").cache()
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    # Copies of a text count once.
+    texts = texts.groupBy("text").agg(F.max("is_toxic").alias("is_toxic")).cache()
     totals = dict(texts.groupBy("is_toxic").count().collect())
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     counts = (texts.mapInArrow(_count_parts, "part string, toxic long, clean long")
               .groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    marked = (counts.where(F.col("toxic") >= max(3, FEATURE_SHARE * toxic))
+    marked = (counts.where(F.col("toxic") >= FEATURE_TEXTS)
               .where(F.col("toxic") * clean >= FEATURE_LIFT * F.col("clean") * toxic)
-              .orderBy(F.desc("toxic"), "part").limit(FEATURES).select("part").collect())
+              .orderBy(F.desc("toxic"), "part").select("part").collect())
     # Feature 0 says that a text has any marked part at all.
     index = {row.part: i for i, row in enumerate(marked, start=1)}
 
