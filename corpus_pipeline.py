@@ -27,8 +27,8 @@ def toxicity_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    """One document of each group of texts that share 80 % of their shingles."""
+    return drop_near_duplicates(docs, similarity_percent=80)
 
 
 def secrets_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
