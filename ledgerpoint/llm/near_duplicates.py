@@ -11,10 +11,14 @@ sets reaches a bound.  Work goes in four steps, all of them Spark jobs:
    ``REGION_LIMIT`` documents is cut by longer prefixes until its parts fit.
 3. The documents of a region are compared on their full shingle sets, so every
    link is confirmed exactly.
-4. Links and classes give connected components.
-
-Nothing grows with the square of a group: a region's size is bounded, and it
-yields at most one link for each of its documents.
+4. Long prefixes separate some similar documents.  Those whose region is still too
+   large at ``SURE_DEPTH`` coordinates are therefore also joined on their rarest
+   shingles, which finds every link between groups that the forest left apart.
+5. Links and classes give connected components.
+
+A region's size is bounded, and it yields at most one link for each of its
+documents.  The join on rare shingles leaves out pairs that are in one group already,
+but can grow with the square of the number of groups that share a rare shingle.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerpoint.llm.components import connected_components
 from ledgerpoint.llm.shingles import WordHashes, mix, shingle_set
@@ -36,6 +40,8 @@ TREES = 24
 # Prefix lengths at which a region may be cut, shortest first.
 DEPTHS = (4, 6, 8, 10, 12, 15, 18, 22, 27, 32)
 REGION_LIMIT = 64
+# Up to this prefix length, similar documents share a region of some tree almost surely.
+SURE_DEPTH = 8
 
 _RNG = np.random.default_rng(20_240_501)
 _FACTORS = _RNG.integers(0, 2**31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -59,8 +65,13 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 85) -> DataFrame:
     classes = saved(known.groupBy("set_key").agg(F.min("doc_id").alias("class_id"),
                                                  F.first("signature").alias("signature"),
                                                  F.count("*").alias("copies")), "classes")
-    links = _confirmed_links(docs, _regions(classes), similarity_percent)
-    groups = connected_components(links)
+    regions, dense = _regions(classes)
+    groups = connected_components(_confirmed_links(docs, regions, similarity_percent))
+    if dense is not None:
+        missed = saved(_missed_links(docs, dense, groups, similarity_percent), "links")
+        if not missed.isEmpty():
+            groups = connected_components(missed.unionByName(
+                groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     resolved = (classes.select("set_key", "class_id")
                 .join(groups, F.col("class_id") == F.col("node"), "left")
                 .select("set_key", F.coalesce("component", "class_id").alias("component")))
@@ -82,8 +93,11 @@ def drop_near_duplicates(docs: DataFrame, similarity_percent: int = 85) -> DataF
             .unionByName(docs.where("doc_id IS NULL")).select(*docs.columns))
 
 
-def _regions(classes: DataFrame) -> DataFrame:
-    """``region`` and ``members`` (sorted class ids): the neighbourhoods to compare."""
+def _regions(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``region`` and ``members`` (sorted class ids): the neighbourhoods to compare.
+
+    Also the ``class_id`` of all documents whose region was too large at ``SURE_DEPTH``, if any.
+    """
     entries = classes.select("class_id", "signature").mapInArrow(
         _shallow_batches, "class_id long, tree int, prefix long")
     sizes = entries.groupBy("prefix").agg(F.count("*").alias("size")).where("size > 1")
@@ -93,7 +107,7 @@ def _regions(classes: DataFrame) -> DataFrame:
     trees = shared.where(F.col("size") > REGION_LIMIT).groupBy("class_id").agg(F.collect_set("tree").alias("trees"))
     crowded = saved(classes.select("class_id", "signature").join(trees, "class_id")
                     .mapInArrow(_deep_batches, "class_id long, prefixes array<long>"), "crowded")
-    found = [small]
+    found, dense = [small], None
     for longer in range(1, len(DEPTHS)):
         at = crowded.select("class_id", "prefixes").withColumn("prefix", F.col("prefixes")[longer])
         sizes = at.groupBy("prefix").agg(F.count("*").alias("size"), F.min("class_id").alias("leader"))
@@ -102,16 +116,19 @@ def _regions(classes: DataFrame) -> DataFrame:
         crowded = cut.where(F.col("size") > REGION_LIMIT)
         if crowded.isEmpty():
             break
+        if DEPTHS[longer] == SURE_DEPTH:
+            dense = crowded.select("class_id").distinct()
     else:
         # Documents that agree on the longest prefix and still are too many meet in
         # blocks, and each block also holds the leader of them all.
         part = F.pmod(F.xxhash64("class_id"), F.ceil(F.col("size") / (REGION_LIMIT // 2)))
         blocks = crowded.select("class_id", "leader", F.xxhash64("prefix", part).alias("region"))
         found += [blocks.select("class_id", "region"), blocks.select(F.col("leader").alias("class_id"), "region").distinct()]
-    return (reduce(DataFrame.unionByName, found)
-            .groupBy("region").agg(F.sort_array(F.collect_set("class_id")).alias("members"))
-            .where(F.size("members") > 1)
-            .groupBy("members").agg(F.min("region").alias("region")))
+    regions = (reduce(DataFrame.unionByName, found)
+               .groupBy("region").agg(F.sort_array(F.collect_set("class_id")).alias("members"))
+               .where(F.size("members") > 1)
+               .groupBy("members").agg(F.min("region").alias("region")))
+    return regions, dense
 
 
 def _confirmed_links(docs: DataFrame, regions: DataFrame, similarity_percent: int) -> DataFrame:
@@ -127,6 +144,37 @@ def _confirmed_links(docs: DataFrame, regions: DataFrame, similarity_percent: in
     return sets.repartition("region").sortWithinPartitions("region", "doc_id").mapInArrow(compare, "a long, b long")
 
 
+def _missed_links(docs: DataFrame, dense: DataFrame, groups: DataFrame, similarity_percent: int) -> DataFrame:
+    """All pairs ``a``, ``b`` of similar ``dense`` documents that are in different ``groups``.
+
+    Similar sets of n shingles share this percentage of n at least.  So they have one in common
+    among the rarest of each, as many as may differ and one more.
+    """
+    owners = (dense.join(groups, F.col("class_id") == F.col("node"), "left")
+              .select(F.col("class_id").alias("doc_id"), F.coalesce("component", "class_id").alias("component")))
+    sets = saved(docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(owners, "doc_id")
+                 .mapInArrow(_listed_batches, "doc_id long, component long, shingles array<long>")
+                 .dropDuplicates(["doc_id"]), "sets")
+    owned, holders = Window.partitionBy("doc_id"), Window.partitionBy("shingle")
+    size = F.size("shingles").alias("size")
+    rare = saved(sets.select("doc_id", "component", size, F.explode("shingles").alias("shingle"))
+                 .withColumns({"holders": F.count("*").over(holders), "low": F.min("component").over(holders),
+                               "high": F.max("component").over(holders)})
+                 .withColumn("place", F.row_number().over(owned.orderBy("holders", "shingle")))
+                 .where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * similarity_percent / 100) + 1)
+                 .where("low < high").select("doc_id", "component", "size", "shingle"), "rare")
+    first = rare.select("shingle", F.col("doc_id").alias("a"), F.col("component").alias("in_a"), F.col("size").alias("size_a"))
+    second = rare.select("shingle", F.col("doc_id").alias("b"), F.col("component").alias("in_b"), F.col("size").alias("size_b"))
+    pairs = (first.join(second, "shingle").where("in_a < in_b")
+             .where(100 * F.least("size_a", "size_b") >= similarity_percent * F.greatest("size_a", "size_b"))
+             .select("a", "b").distinct())
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
+            .where(100 * common >= similarity_percent * (F.size("set_a") + F.size("set_b") - common))
+            .select("a", "b"))
+
+
 def _signature(shingles: np.ndarray) -> np.ndarray:
     """Low half of the least value of each hash function over the set."""
     values = shingles.astype(np.uint32)
@@ -209,6 +257,15 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([shingles] * len(regions), pa.binary())], ["region", "doc_id", "shingles"])
 
 
+def _listed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
+    for batch in batches:
+        sets = [shingle_set(text.as_py(), hashes).view(np.int64) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").cast(pa.int64()), batch.column("component"), pa.array(sets, pa.list_(pa.int64()))],
+            ["doc_id", "component", "shingles"])
+
+
 def _link_batches(batches: Iterator[pa.RecordBatch], similarity_percent: int) -> Iterator[pa.RecordBatch]:
     """Compare rows that follow each other with the same region."""
     region, ids, sets, links = None, [], [], []
