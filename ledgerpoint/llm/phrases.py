@@ -33,11 +33,13 @@ BEST_PER_LANG = 2_000
 NO_LANG = "und"
 
 # Bytes of text for each hash partition: its summary then has about a million counters.
-PARTITION_BYTES = 1 << 26
+PARTITION_BYTES = 1 << 25
+# Leading bits of a phrase's hash that the summaries tell apart.
+KEY_BITS = 32
 # The bit field has this many bits for each byte of text, within these bounds (8 KB and 32 MB).
 BITS_PER_BYTE, LEAST_BITS, MOST_BITS = 2, 16, 28
 # Words that are counted at a time, and bytes that are cut into words at a time.
-CHUNK_WORDS, SLICE_BYTES = 1_000_000, 1_000_000
+CHUNK_WORDS, SLICE_BYTES = 2_500_000, 1_000_000
 
 # Lower-cases A-Z, ends pieces at line ends and leaves words parted by spaces.
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" b".,;:!?\x0b\x0c\r" b"\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
@@ -121,34 +123,35 @@ def _frequent_bits(texts: DataFrame, size: int, least: int) -> np.ndarray:
         for lang, ids, words in _chunks(batches):
             hashes = WordHashes()
             values = np.fromiter((hashes[word] for word in words), dtype=np.uint64, count=len(words))
-            keys = np.concatenate([found for _, found, _ in _phrase_keys(lang, ids, values)])
-            keys, counts = np.unique(keys >> np.uint64(24), return_counts=True)
-            parts, bounds = np.unique(keys >> np.uint64(40 - split), return_index=True)
-            held = list(zip(parts.tolist(), np.split(keys, bounds[1:]), np.split(counts.astype(np.uint32), bounds[1:])))
+            keys = np.concatenate([(found >> np.uint64(64 - KEY_BITS)).astype(np.uint32)
+                                   for _, found, _ in _phrase_keys(lang, ids, values)])
+            keys, counts = np.unique(keys, return_counts=True)
+            parts, bounds = np.unique(keys >> np.uint32(KEY_BITS - split), return_index=True)
+            held = list(zip(parts.tolist(), np.split(keys, bounds[1:]), np.split(counts, bounds[1:])))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part for part, _, _ in held], pa.int32()),
-                 pa.array([int(found.sum(dtype=np.int64)) for _, _, found in held], pa.int64()),
-                 pa.array([_five_bytes(found) for _, found, _ in held], pa.binary()),
-                 pa.array([_packed_counts(found) for _, _, found in held], pa.binary())], ["part", "mass", "keys", "counts"])
+                 pa.array([int(found.sum()) for _, _, found in held], pa.int64()),
+                 pa.array([packed(np.diff(found, prepend=np.uint32(0))) for _, found, _ in held], pa.binary()),
+                 pa.array([packed(found) for _, _, found in held], pa.binary())], ["part", "mass", "keys", "counts"])
 
-    summaries = saved(texts.mapInArrow(summarise, "part int, mass long, keys binary, counts binary"), "summaries")
-    mass = {row.part: row.mass for row in summaries.groupBy("part").agg(F.sum("mass").alias("mass")).collect()}
+    summaries = (texts.mapInArrow(summarise, "part int, mass long, keys binary, counts binary").repartition(2**split, "part")
+                 .withColumn("mass", F.sum("mass").over(Window.partitionBy("part"))))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged: dict[int, Summary] = {}
         for batch in batches:
-            for part, keys, counts in zip(batch.column("part").to_pylist(), batch.column("keys"), batch.column("counts")):
+            for part, mass, keys, counts in zip(batch.column("part").to_pylist(), batch.column("mass").to_pylist(),
+                                                batch.column("keys"), batch.column("counts")):
                 if part not in merged:
                     # Rows come sorted by partition, so the one before is complete.
                     yield from _marked(merged, least, split, bits)
-                    merged = {part: Summary(mass[part] // least + 1)}
-                merged[part].add(_from_five_bytes(keys.as_py()), _unpacked_counts(counts.as_py()))
+                    merged = {part: Summary(mass // least + 1)}
+                merged[part].add(np.cumsum(unpacked(keys.as_py())), unpacked(counts.as_py()))
         yield from _marked(merged, least, split, bits)
 
     field = np.zeros(2**bits // 8, dtype=np.uint8)
     width = len(field) >> split
-    marked = summaries.repartition(F.col("part")).sortWithinPartitions("part").mapInArrow(merge, "part int, bits binary")
-    for row in marked.collect():
+    for row in summaries.sortWithinPartitions("part").mapInArrow(merge, "part int, bits binary").collect():
         field[row.part * width:(row.part + 1) * width] = np.frombuffer(row.bits, dtype=np.uint8)
     return field
 
@@ -158,7 +161,7 @@ class Summary:
 
     def __init__(self, capacity: int):
         self.capacity, self.missed = capacity, 0
-        self.keys, self.counts = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+        self.keys, self.counts = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
         self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
@@ -189,35 +192,25 @@ class Summary:
 
 def _marked(merged: dict[int, Summary], least: int, split: int, bits: int) -> Iterator[pa.RecordBatch]:
     for part, summary in merged.items():
-        places = np.unique(summary.frequent(least) >> np.uint64(40 - bits)) - (np.uint64(part) << np.uint64(bits - split))
+        places = np.unique(summary.frequent(least) >> (KEY_BITS - bits)) - (part << (bits - split))
         marks = np.zeros(2**(bits - split), dtype=np.uint8)
         marks[places] = 1
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(marks).tobytes()], pa.binary())],
                                          ["part", "bits"])
 
 
-def _five_bytes(keys: np.ndarray) -> bytes:
-    """The low 40 bits of each key."""
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+def packed(values: np.ndarray) -> bytes:
+    """Numbers from 0 on in two bytes each; those that need more follow in full."""
+    large = values >= 65_535
+    return (np.int64(len(values)).tobytes() + np.where(large, 65_535, values).astype(np.uint16).tobytes()
+            + values[large].astype(np.int64).tobytes())
 
 
-def _from_five_bytes(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // 5, 8), dtype=np.uint8)
-    wide[:, :5] = np.frombuffer(data, dtype=np.uint8).reshape(-1, 5)
-    return wide.view("<u8").ravel()
-
-
-def _packed_counts(counts: np.ndarray) -> bytes:
-    """One byte for each count, then the counts that need more, in order."""
-    large = counts >= 255
-    return np.uint32(len(counts)).tobytes() + np.where(large, 255, counts).astype(np.uint8).tobytes() + counts[large].tobytes()
-
-
-def _unpacked_counts(data: bytes) -> np.ndarray:
-    size = int(np.frombuffer(data, dtype=np.uint32, count=1)[0])
-    counts = np.frombuffer(data, dtype=np.uint8, count=size, offset=4).astype(np.int64)
-    counts[counts == 255] = np.frombuffer(data[4 + size:], dtype=np.uint32)
-    return counts
+def unpacked(data: bytes) -> np.ndarray:
+    size = int(np.frombuffer(data, dtype=np.int64, count=1)[0])
+    values = np.frombuffer(data, dtype=np.uint16, count=size, offset=8).astype(np.int64)
+    values[values == 65_535] = np.frombuffer(data[8 + 2 * size:], dtype=np.int64)
+    return values
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:

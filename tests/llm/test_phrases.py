@@ -74,7 +74,7 @@ def test_collocations_of_odd_rows(spark):
 
 def test_a_full_summary_keeps_every_frequent_key():
     rng = np.random.default_rng(5)
-    keys = np.concatenate([np.repeat(np.arange(40), 50), rng.integers(100, 10**6, 20_000)]).astype(np.uint64)
+    keys = np.concatenate([np.repeat(np.arange(40), 50), rng.integers(100, 10**6, 20_000)])
     rng.shuffle(keys)
     summary = phrases.Summary(capacity=len(keys) // 50 + 1)
     for part in np.array_split(keys, 30):
@@ -82,3 +82,8 @@ def test_a_full_summary_keeps_every_frequent_key():
         summary.settle()
         assert len(summary.keys) <= summary.capacity
     assert summary.missed > 0 and set(range(40)) <= set(summary.frequent(50).tolist())
+
+
+def test_numbers_are_packed_and_unpacked():
+    for values in ([], [0, 1, 65_534, 65_535, 65_536, 2**40], [3] * 5):
+        assert phrases.unpacked(phrases.packed(np.array(values, dtype=np.int64))).tolist() == values
