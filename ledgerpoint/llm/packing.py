@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import binascii
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,9 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 OPEN_SEQUENCES = 512
 # Texts are encoded in stretches of about this length, cut where words part.
 STRETCH = 100_000
+# Runs of white space too long for the split pattern, which would keep a state for each character.
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACE = re.compile(rf"(?<!{SPACE}){SPACE}{{100000,}}+")
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -76,8 +80,25 @@ def load_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
 def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     """Ids of the whole text and the end token.
 
-    Long texts go through in stretches.  A stretch ends where a space follows a
-    character other than white space: a word always starts there, so the ids stay the same.
+    A very long run of white space is one piece of the split pattern, but for its last
+    character if a word follows.  It is encoded as such.
+    """
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += _encode_stretches(encoding, text[at:run.start()])
+        ids += encoding._encode_single_piece(text[run.start():end])
+        at = end
+    ids += _encode_stretches(encoding, text[at:])
+    ids.append(END_TOKEN)
+    return np.array(ids, dtype="<u4")
+
+
+def _encode_stretches(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text that goes through in stretches.
+
+    A stretch ends where a space follows a character other than white space: a word
+    always starts there, so the ids stay the same.
     """
     ids, at = [], 0
     while at < len(text):
@@ -87,8 +108,7 @@ def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
         end = len(text) if end <= 0 else min(end, len(text))
         ids += encoding.encode(text[at:end], allowed_special="all")
         at = end
-    ids.append(END_TOKEN)
-    return np.array(ids, dtype="<u4")
+    return ids
 
 
 class Packer:

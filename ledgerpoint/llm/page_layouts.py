@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import random
 
-MARK = "⁠"
+MARK = "\u2060"
 BOILERPLATE = {
     "nav": ["nav", "menu", "navbar", "breadcrumb", "topnav", "navigation"],
     "header": ["header", "masthead", "site-header", "topbar", "branding"],
@@ -24,12 +24,13 @@ CONTENT = ["content", "article", "post", "entry-content", "story", "main", "arti
 
 
 def sample_page(rng: random.Random) -> str:
-    """One page; a part may stand before, after or within the main text."""
+    """One page; a part may stand before, after or within the main text.  Some pages have few other parts, or none."""
     main = _main(rng)
-    before = [_part(rng, kind) for kind in ("notice", "header", "nav", "ad", "share") if rng.random() < 0.5]
+    often = rng.choice([0.5, 0.5, 0.5, 0.15, 0.0])
+    before = [_part(rng, kind) for kind in ("notice", "header", "nav", "ad", "share") if rng.random() < often]
     after = [_part(rng, kind) for kind in ("share", "form", "comments", "aside", "ad", "notice", "footer")
-             if rng.random() < 0.5]
-    if rng.random() < 0.3:
+             if rng.random() < often]
+    if rng.random() < 0.6 * often:
         before.append(_part(rng, "aside"))
     if rng.random() < 0.5:
         rng.shuffle(before)
@@ -102,5 +103,8 @@ def _main(rng: random.Random) -> str:
             blocks.append(f"<blockquote>{text(3, 60)}</blockquote>")
         else:
             blocks.append(_part(rng, rng.choice(["ad", "share", "notice", "aside"])))
+    article = "".join(blocks)
+    if rng.random() < 0.45:  # without an element that tells what it is
+        return rng.choice([article, article, f"<div>{article}</div>", f"<table><tr><td>{article}</td></tr></table>"])
     tag, names = rng.choice([("article", 0.3), ("main", 0.3), ("div", 1.0), ("section", 1.0), ("article", 0.0)])
-    return f"<{tag}{_named(rng, CONTENT, names)}>{''.join(blocks)}</{tag}>"
+    return f"<{tag}{_named(rng, CONTENT, names)}>{article}</{tag}>"

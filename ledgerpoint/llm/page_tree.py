@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -47,6 +48,8 @@ def parse_page(html: str) -> Page:
     """Read a page leniently: unclosed, misplaced and cut-off tags never fail."""
     page = Page()
     stack = [0]
+    # Open elements by tag, so that a deep page isn't searched for tags that it doesn't have open.
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked = links = at = 0
 
@@ -65,9 +68,12 @@ def parse_page(html: str) -> Page:
         linked += len(text) if links else 0
 
     def close(names: set[str], within: set[str]) -> None:
+        if not any(opened[name] for name in names):
+            return
         for place in range(len(stack) - 1, 0, -1):
             tag = page.elements[stack[place]].tag
             if tag in names:
+                opened.subtract(page.elements[i].tag for i in stack[place:])
                 del stack[place:]
                 return
             if tag in within:
@@ -121,5 +127,6 @@ def parse_page(html: str) -> Page:
                 words = " ".join("".join(found) for found in ATTRIBUTE_WORDS.findall(attributes)) if attributes else ""
                 page.elements.append(Element(name, stack[-1], len(stack), tuple(WORD.findall(words.lower()))))
                 stack.append(len(page.elements) - 1)
+                opened[name] += 1
     end_block()
     return page
