@@ -97,6 +97,28 @@ def test_grid_cells_round_toward_minus_infinity(spark):
     assert got == [(-1, -2, 1), (-1, 1, 1), (0, 0, 1)]
 
 
+@pytest.mark.parametrize("r", [1, 2, 5])
+def test_points_at_both_ends_of_the_range(spark, r):
+    low, high = -2**63, 2**63 - 1
+    rows = [(low, low), (low, low), (low + 1, low), (high, high), (high - 1, high), (low, high), (0, 0)]
+    pts = _pts(spark, rows)
+    near = {p: sum((p[0] - q[0]) ** 2 + (p[1] - q[1]) ** 2 <= r * r for q in rows) - 1 for p in rows}
+    assert {(c.x, c.y): c.neighbors for c in spatial.neighbor_counts(pts, r).collect()} == near
+    assert sorted(map(tuple, spatial.distance_outliers(pts, r, 1).collect())) == sorted(p for p in rows if near[p] < 1)
+    assert spatial.radius_pairs(pts, r).count() == 4
+    cells = {(x // r, y // r) for x, y in rows}
+    assert {(c.gx, c.gy) for c in spatial.grid_cell_counts(pts, r).collect()} == cells
+    counts = spatial.outlier_count_by_radius(pts, [r, r + 1], 2).collect()
+    assert {c.r: c.outliers for c in counts} == {r: sum(n < 2 for n in map(near.get, rows)), r + 1: sum(n < 2 for n in map(near.get, rows))}
+
+
+def test_radii_share_one_scan(spark, sf_small):
+    found = pp.run_outlier_count_by_radius(spark, sf_small)
+    found.collect()
+    final_plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final_plan.count("FileScan parquet") <= 2
+
+
 def test_kmeans_fixture_tie_and_empty_cluster(spark):
     pts = _pts(spark, [(0, 0), (0, 2), (10, 0), (10, 2), (5, 1)])
     seeds = spark.createDataFrame([(0, 0.0, 1.0), (1, 10.0, 1.0), (2, 100.0, 100.0)],
