@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerpoint.operators import clustering, spatial
+from ledgerpoint.operators import clustering, density, spatial
 from ledgerpoint.plans import landing_reports
 from ledgerpoint.schemas import CENTROIDS
 from ledgerpoint.session import scratch_path
@@ -133,6 +133,14 @@ def run_outlier_count_by_radius(spark: SparkSession, data_dir: str,
     return spatial.outlier_count_by_radius(_points(spark, data_dir), list(radii), k)
 
 
+def run_outlier_scores(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    return density.outlier_scores(_points(spark, data_dir), k)
+
+
+def run_density_clusters(spark: SparkSession, data_dir: str, r: int = 50, k: int = 10) -> DataFrame:
+    return density.density_clusters(_points(spark, data_dir), r, k)
+
+
 def run_assign_nearest_centroid(spark: SparkSession, data_dir: str,
                                 seed_set: int = 2) -> DataFrame:
     return assign_nearest_centroid(_points(spark, data_dir), _seeds(spark, data_dir, seed_set))
