@@ -16,7 +16,7 @@ so a customer holding a third of all transactions does not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerpoint.functions.hashing import random_letters, uniform_int
@@ -110,9 +110,9 @@ def generate_transactions(counts: DataFrame, seed: int = 0, buckets: int | None
         random_letters(seed, "description", 20, 50, key).alias("description"))
 
 
-def transaction_lines(transactions: DataFrame) -> DataFrame:
-    """Headerless ``%09d,%05d,%.2f,num_items,description`` lines."""
-    return transactions.select(F.concat_ws(
+def transaction_lines(transactions: DataFrame, *kept: Column) -> DataFrame:
+    """Headerless ``%09d,%05d,%.2f,num_items,description`` lines, after the columns to be ``kept``."""
+    return transactions.select(*kept, F.concat_ws(
         ",",
         F.format_string("%09d", F.col("trans_id")),
         F.format_string("%05d", F.col("cust_id")),

@@ -13,12 +13,14 @@ window, so no task ever sorts all lines of one id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerpoint.functions import text as tx
 from ledgerpoint.plans import reports
+from ledgerpoint.session import scratch_path
 from ledgerpoint.sources import landing, tables
+from ledgerpoint.sources.text_files import read_named_files, write_named_files
 
 CUSTOMER_FIELDS = ["name", "age", "gender", "country_code", "salary"]
 
@@ -37,6 +39,36 @@ def checked_shoppers(lines: DataFrame) -> DataFrame:
     return latest_per_customer(landing.well_formed_rows(lines, "customers"))
 
 
+def transactions_with_customer_at_delivery(lines: DataFrame) -> DataFrame:
+    """Every well-formed transaction line with the customer data that was valid when it was delivered.
+
+    A delivery is a folder, and folders follow each other by name.  The customer line comes from the
+    same or the latest earlier delivery that has one for the id; its last one counts.  Without such a line the
+    customer's fields are NULL.  Later deliveries never change the rows of earlier ones.
+
+    The valid line is worked out once for each customer and delivery, from a few rows per customer.  Transactions then
+    join on both, so the lines of one very active customer are spread over its deliveries.
+    """
+    delivery = F.regexp_extract("file_path", "^(?s:.*)/", 0)
+    rows = lambda name, kind: landing.well_formed_rows(landing.lines_of_files_named(lines, [name]), kind).withColumn("delivery", delivery)
+    bought = rows("transactions.txt", "transactions").select(
+        "file_path", "line_no", "delivery", "trans_id", "cust_id", "total", "num_items")
+    line = F.struct("line_no", F.col("file_path").alias("path"), *CUSTOMER_FIELDS)
+    known = rows("customers.txt", "customers").groupBy("cust_id", "delivery").agg(F.max(line).alias("line"))
+    so_far = Window.partitionBy("cust_id").orderBy("delivery").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    valid = (bought.select("cust_id", "delivery").distinct().join(known, ["cust_id", "delivery"], "full")
+             .withColumn("line", F.last("line", ignorenulls=True).over(so_far)))
+    return bought.join(valid, ["cust_id", "delivery"], "left").select(
+        "file_path", "line_no", "trans_id", "cust_id", "total", "num_items", F.col("line.path").alias("customer_path"),
+        F.col("line.line_no").alias("customer_line_no"), *(f"line.{name}" for name in CUSTOMER_FIELDS))
+
+
+def landing_text_round_trip(lines: DataFrame, path: str) -> DataFrame:
+    """Write the delivered files below ``path`` as text files and read them back, unchanged."""
+    write_named_files(lines, path)
+    return read_named_files(lines.sparkSession, path)
+
+
 def checked_purchases(lines: DataFrame) -> DataFrame:
     """Purchases from the well-formed transaction lines, repeats kept."""
     return landing.well_formed_rows(lines, "transactions").drop("file_path", "line_no")
@@ -237,3 +269,11 @@ def run_active_customer_profile_from_files(spark: SparkSession, data_dir: str) -
 
 def run_country_size_extremes_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_size_extremes_from_files(_lines(spark, data_dir))
+
+
+def run_transactions_with_customer_at_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions_with_customer_at_delivery(_lines(spark, data_dir))
+
+
+def run_landing_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing_text_round_trip(_lines(spark, data_dir), scratch_path(spark, "delivered"))

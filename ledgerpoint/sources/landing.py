@@ -154,13 +154,13 @@ def well_formed_rows(lines: DataFrame, kind: str) -> DataFrame:
         .select("file_path", "line_no", *_typed_columns(kind, lenient=False))
 
 
-def load_strict(lines: DataFrame, kind: str) -> DataFrame:
+def load_strict(lines: DataFrame, kind: str, with_line: bool = False) -> DataFrame:
     """Typed rows of every line of files of ``kind``, refusing bad input.
 
     The check is part of the plan: every row depends on the first malformed
     line of the whole input, found by an aggregation of its own.  If there is
     one, the job fails with its file and line number before it gives any row,
-    also under a limit.
+    also under a limit.  ``with_line`` keeps the text of the line, too.
     """
     rows = _fields(lines_of_kind(lines, kind))
     place = F.concat(F.lit(f"malformed {kind} line "), F.col("file_path"), F.lit(":"),
@@ -168,7 +168,7 @@ def load_strict(lines: DataFrame, kind: str) -> DataFrame:
     fault = rows.withColumn("_reason", _reason(kind)).where(F.col("_reason").isNotNull()) \
         .agg(F.min_by(place, F.struct("file_path", "line_no"))).scalar()
     checked = rows.where(F.when(fault.isNull(), F.lit(True)).otherwise(F.raise_error(fault).cast("boolean")))
-    return checked.select("file_path", "line_no", *_typed_columns(kind, lenient=False))
+    return checked.select("file_path", "line_no", *_typed_columns(kind, lenient=False), *(["line"] if with_line else []))
 
 
 def select_lines_by_file_name(lines: DataFrame, part: str) -> DataFrame:
