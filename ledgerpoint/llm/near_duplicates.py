@@ -11,9 +11,9 @@ sets reaches a bound.  Work goes in four steps, all of them Spark jobs:
    ``REGION_LIMIT`` documents is cut by longer prefixes until its parts fit.
 3. The documents of a region are compared on their full shingle sets, so every
    link is confirmed exactly.
-4. Long prefixes separate some similar documents.  Those whose region is still too
-   large at ``SURE_DEPTH`` coordinates are therefore also joined on their rarest
-   shingles, which finds every link between groups that the forest left apart.
+4. Long prefixes separate some similar documents.  All documents whose region had to be
+   cut are therefore also joined on their rarest shingles, which finds every link between
+   groups that the forest left apart.
 5. Links and classes give connected components.
 
 A region's size is bounded, and it yields at most one link for each of its
@@ -40,8 +40,6 @@ TREES = 24
 # Prefix lengths at which a region may be cut, shortest first.
 DEPTHS = (4, 6, 8, 10, 12, 15, 18, 22, 27, 32)
 REGION_LIMIT = 64
-# Up to this prefix length, similar documents share a region of some tree almost surely.
-SURE_DEPTH = 8
 
 _RNG = np.random.default_rng(20_240_501)
 _FACTORS = _RNG.integers(0, 2**31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -96,7 +94,7 @@ def drop_near_duplicates(docs: DataFrame, similarity_percent: int = 85) -> DataF
 def _regions(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """``region`` and ``members`` (sorted class ids): the neighbourhoods to compare.
 
-    Also the ``class_id`` of all documents whose region was too large at ``SURE_DEPTH``, if any.
+    Also the ``class_id`` of all documents that had a region too large for the shortest prefix, if any.
     """
     entries = classes.select("class_id", "signature").mapInArrow(
         _shallow_batches, "class_id long, tree int, prefix long")
@@ -107,7 +105,8 @@ def _regions(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     trees = shared.where(F.col("size") > REGION_LIMIT).groupBy("class_id").agg(F.collect_set("tree").alias("trees"))
     crowded = saved(classes.select("class_id", "signature").join(trees, "class_id")
                     .mapInArrow(_deep_batches, "class_id long, prefixes array<long>"), "crowded")
-    found, dense = [small], None
+    dense = None if crowded.isEmpty() else crowded.select("class_id").distinct()
+    found = [small]
     for longer in range(1, len(DEPTHS)):
         at = crowded.select("class_id", "prefixes").withColumn("prefix", F.col("prefixes")[longer])
         sizes = at.groupBy("prefix").agg(F.count("*").alias("size"), F.min("class_id").alias("leader"))
@@ -116,8 +115,6 @@ def _regions(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         crowded = cut.where(F.col("size") > REGION_LIMIT)
         if crowded.isEmpty():
             break
-        if DEPTHS[longer] == SURE_DEPTH:
-            dense = crowded.select("class_id").distinct()
     else:
         # Documents that agree on the longest prefix and still are too many meet in
         # blocks, and each block also holds the leader of them all.
@@ -148,25 +145,33 @@ def _missed_links(docs: DataFrame, dense: DataFrame, groups: DataFrame, similari
     """All pairs ``a``, ``b`` of similar ``dense`` documents that are in different ``groups``.
 
     Similar sets of n shingles share this percentage of n at least.  So they have one in common
-    among the rarest of each, as many as may differ and one more.
+    among the first of each, as many as may differ and one more, whatever the order of all shingles.  Here those
+    held within one group only come first, then the others by rarity.  A document with enough of the former
+    can't be similar to any of another group and drops out.  The first shingle that two share also has
+    enough after it in both sets, or the pair can't be similar.
     """
     owners = (dense.join(groups, F.col("class_id") == F.col("node"), "left")
               .select(F.col("class_id").alias("doc_id"), F.coalesce("component", "class_id").alias("component")))
     sets = saved(docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(owners, "doc_id")
                  .mapInArrow(_listed_batches, "doc_id long, component long, shingles array<long>")
                  .dropDuplicates(["doc_id"]), "sets")
-    owned, holders = Window.partitionBy("doc_id"), Window.partitionBy("shingle")
     size = F.size("shingles").alias("size")
-    rare = saved(sets.select("doc_id", "component", size, F.explode("shingles").alias("shingle"))
-                 .withColumns({"holders": F.count("*").over(holders), "low": F.min("component").over(holders),
-                               "high": F.max("component").over(holders)})
-                 .withColumn("place", F.row_number().over(owned.orderBy("holders", "shingle")))
+    listed = sets.select("doc_id", "component", size, F.explode("shingles").alias("shingle"))
+    holders = (listed.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("shingle", "holders"))
+    owned = Window.partitionBy("doc_id")
+    place = F.col("size") - F.count("*").over(owned) + F.row_number().over(owned.orderBy("holders", "shingle"))
+    rare = saved(listed.join(holders, "shingle").withColumn("place", place)
                  .where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * similarity_percent / 100) + 1)
-                 .where("low < high").select("doc_id", "component", "size", "shingle"), "rare")
-    first = rare.select("shingle", F.col("doc_id").alias("a"), F.col("component").alias("in_a"), F.col("size").alias("size_a"))
-    second = rare.select("shingle", F.col("doc_id").alias("b"), F.col("component").alias("in_b"), F.col("size").alias("size_b"))
+                 .select("doc_id", "component", "size", "shingle", (F.col("size") - F.col("place")).alias("after")), "rare")
+    first = rare.select("shingle", F.col("doc_id").alias("a"), F.col("component").alias("in_a"), F.col("size").alias("size_a"),
+                        F.col("after").alias("after_a"))
+    second = rare.select("shingle", F.col("doc_id").alias("b"), F.col("component").alias("in_b"), F.col("size").alias("size_b"),
+                         F.col("after").alias("after_b"))
+    most = 1 + F.least("after_a", "after_b")
     pairs = (first.join(second, "shingle").where("in_a < in_b")
              .where(100 * F.least("size_a", "size_b") >= similarity_percent * F.greatest("size_a", "size_b"))
+             .where(100 * most >= similarity_percent * (F.col("size_a") + F.col("size_b") - most))
              .select("a", "b").distinct())
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
