@@ -44,9 +44,9 @@ def url_path(url: Column) -> Column:
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """Distinct words of host and path, marked by where they stand; words with digits are left out."""
+    """Distinct words of host and path, marked by where they stand; numbers are left out."""
     parts = lambda text, mark: F.transform(
-        F.filter(F.split(text, "[^\\p{L}\\p{N}]+"), lambda x: x.rlike("^\\p{L}+$")), lambda x: F.concat(F.lit(mark), x))
+        F.filter(F.split(text, "[^\\p{L}\\p{N}]+"), lambda x: x.rlike("\\p{L}")), lambda x: F.concat(F.lit(mark), x))
     return F.array_sort(F.array_distinct(F.concat(parts(host, "host:"), parts(F.lower(path), "path:"))))
 
 
