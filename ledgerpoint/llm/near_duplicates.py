@@ -24,11 +24,11 @@ but can grow with the square of the number of groups that share a rare shingle.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerpoint.llm.components import connected_components
 from ledgerpoint.llm.shingles import WordHashes, mix, shingle_set
@@ -40,6 +40,8 @@ TREES = 24
 # Prefix lengths at which a region may be cut, shortest first.
 DEPTHS = (4, 6, 8, 10, 12, 15, 18, 22, 27, 32)
 REGION_LIMIT = 64
+# Shared counters of the shingles of crowded regions: 16 MB with each task.
+COUNTERS = 2**22
 
 _RNG = np.random.default_rng(20_240_501)
 _FACTORS = _RNG.integers(0, 2**31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -149,35 +151,37 @@ def _missed_links(docs: DataFrame, dense: DataFrame, groups: DataFrame, similari
     held within one group only come first, then the others by rarity.  A document with enough of the former
     can't be similar to any of another group and drops out.  The first shingle that two share also has
     enough after it in both sets, or the pair can't be similar.
+
+    Rarity is read from ``COUNTERS`` counters that shingles share by their hash.  That table has the same
+    size for any input, so it travels with the tasks, and no shingle is shuffled to learn its count.  Shared
+    counters blur the order, which costs some more candidates but no link.
     """
-    owners = (dense.join(groups, F.col("class_id") == F.col("node"), "left")
-              .select(F.col("class_id").alias("doc_id"), F.coalesce("component", "class_id").alias("component")))
-    sets = saved(docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(owners, "doc_id")
-                 .mapInArrow(_listed_batches, "doc_id long, component long, shingles array<long>")
-                 .dropDuplicates(["doc_id"]), "sets")
-    size = F.size("shingles").alias("size")
-    listed = sets.select("doc_id", "component", size, F.explode("shingles").alias("shingle"))
-    holders = (listed.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
-               .where("low < high").select("shingle", "holders"))
-    owned = Window.partitionBy("doc_id")
-    place = F.col("size") - F.count("*").over(owned) + F.row_number().over(owned.orderBy("holders", "shingle"))
-    rare = saved(listed.join(holders, "shingle").withColumn("place", place)
-                 .where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * similarity_percent / 100) + 1)
-                 .select("doc_id", "component", "size", "shingle", (F.col("size") - F.col("place")).alias("after")), "rare")
+    owners = saved(dense.join(groups, F.col("class_id") == F.col("node"), "left")
+                   .select(F.col("class_id").alias("doc_id"), F.coalesce("component", "class_id").alias("component")), "owners")
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(owners, "doc_id")
+    counted = (texts.mapInArrow(partial(_count_batches, counters=COUNTERS), "counter int, holders long, low long, high long")
+               .groupBy("counter").agg(F.sum("holders").alias("holders"), F.min("low").alias("low"), F.max("high").alias("high"))
+               .where("low < high").select("counter", F.least("holders", F.lit(2**31 - 1)).cast("int").alias("holders"))
+               .toArrow())
+    holders = np.zeros(COUNTERS, dtype=np.int32)
+    holders[counted.column("counter").to_numpy()] = counted.column("holders").to_numpy()
+    rarity = docs.sparkSession.sparkContext.broadcast(holders)
+
+    def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _rare_batches(batches, rarity.value, similarity_percent)
+
+    rare = saved(texts.mapInArrow(list_rare, "doc_id long, component long, size long, shingle long, after long"), "rare")
     first = rare.select("shingle", F.col("doc_id").alias("a"), F.col("component").alias("in_a"), F.col("size").alias("size_a"),
                         F.col("after").alias("after_a"))
     second = rare.select("shingle", F.col("doc_id").alias("b"), F.col("component").alias("in_b"), F.col("size").alias("size_b"),
                          F.col("after").alias("after_b"))
     most = 1 + F.least("after_a", "after_b")
-    pairs = (first.join(second, "shingle").where("in_a < in_b")
-             .where(100 * F.least("size_a", "size_b") >= similarity_percent * F.greatest("size_a", "size_b"))
-             .where(100 * most >= similarity_percent * (F.col("size_a") + F.col("size_b") - most))
-             .select("a", "b").distinct())
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .where(100 * common >= similarity_percent * (F.size("set_a") + F.size("set_b") - common))
-            .select("a", "b"))
+    pairs = saved(first.join(second, "shingle").where("in_a < in_b")
+                  .where(100 * F.least("size_a", "size_b") >= similarity_percent * F.greatest("size_a", "size_b"))
+                  .where(100 * most >= similarity_percent * (F.col("size_a") + F.col("size_b") - most))
+                  .select("a", "b").distinct(), "pairs")
+    regions = pairs.select(F.xxhash64("a", "b").alias("region"), F.array("a", "b").alias("members"))
+    return _confirmed_links(docs, regions, similarity_percent)
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
@@ -262,13 +266,50 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([shingles] * len(regions), pa.binary())], ["region", "doc_id", "shingles"])
 
 
-def _listed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_batches(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
+    """Per counter: the shingles that fall on it, and the least and greatest group that holds one."""
     hashes = WordHashes()
+    holders = np.zeros(counters, dtype=np.int64)
+    low = np.full(counters, 2**63 - 1, dtype=np.int64)
+    high = np.full(counters, -2**63, dtype=np.int64)
     for batch in batches:
-        sets = [shingle_set(text.as_py(), hashes).view(np.int64) for text in batch.column("text")]
+        for text, component in zip(batch.column("text"), batch.column("component").to_pylist()):
+            at = _counters(shingle_set(text.as_py(), hashes), counters)
+            np.add.at(holders, at, 1)
+            low[at] = np.minimum(low[at], component)
+            high[at] = np.maximum(high[at], component)
+    used = np.flatnonzero(holders)
+    for start in range(0, len(used), 65_536):
+        at = used[start:start + 65_536]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()), batch.column("component"), pa.array(sets, pa.list_(pa.int64()))],
-            ["doc_id", "component", "shingles"])
+            [pa.array(at.astype(np.int32)), pa.array(holders[at]), pa.array(low[at]), pa.array(high[at])],
+            ["counter", "holders", "low", "high"])
+
+
+def _counters(shingles: np.ndarray, counters: int) -> np.ndarray:
+    return (mix(shingles) % np.uint64(counters)).astype(np.int64)
+
+
+def _rare_batches(batches: Iterator[pa.RecordBatch], holders: np.ndarray,
+                  similarity_percent: int) -> Iterator[pa.RecordBatch]:
+    """The shingles by which a document can meet a similar one of another group.
+
+    ``holders`` is 0 where all shingles of a counter lie within one group.
+    """
+    hashes = WordHashes()
+    for batch in batches:
+        for doc_id, text, component in zip(batch.column("doc_id").to_pylist(), batch.column("text"),
+                                           batch.column("component").to_pylist()):
+            shingles = shingle_set(text.as_py(), hashes)
+            size = len(shingles)
+            count = holders[_counters(shingles, len(holders))]
+            first = np.lexsort((shingles, count))[:size + 1 - -(-size * similarity_percent // 100)]
+            places = np.flatnonzero(count[first])
+            if len(places):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(places), value, dtype=np.int64)) for value in (doc_id, component, size)]
+                    + [pa.array(shingles[first[places]].view(np.int64)), pa.array(size - 1 - places)],
+                    ["doc_id", "component", "size", "shingle", "after"])
 
 
 def _link_batches(batches: Iterator[pa.RecordBatch], similarity_percent: int) -> Iterator[pa.RecordBatch]:
