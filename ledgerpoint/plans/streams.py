@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerpoint.session import scratch_path
 from ledgerpoint.sources import tables
 from ledgerpoint.streaming import landing as landing_stream
-from ledgerpoint.streaming import profile
+from ledgerpoint.streaming import outliers, profile
 
 
 def run_streaming_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +30,10 @@ def run_streaming_landing_ingest(spark: SparkSession, data_dir: str) -> DataFram
     query = landing_stream.start_landing_ingest(lines, f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return landing_stream.ingest_status(spark, f"{root}/out")
+
+
+def run_streaming_distance_outliers(spark: SparkSession, data_dir: str, r: int = 25, k: int = 3) -> DataFrame:
+    root = scratch_path(spark, "outlier-stream")
+    points = outliers.point_stream(spark, tables.stream_path(data_dir, "plane_points"))
+    outliers.start_outlier_stream(points, r, k, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return outliers.read_outlier_table(spark, f"{root}/table")

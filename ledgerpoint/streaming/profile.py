@@ -24,13 +24,13 @@ number of purchases.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerpoint.plans.reports import ZERO_SUM
 from ledgerpoint.schemas import PURCHASES
+from ledgerpoint.sources.tables import read_if_there
 
 PROFILE_COLUMNS = ["cust_id", "name", "salary", "num_trans", "total_sum", "min_items"]
 
@@ -73,20 +73,10 @@ def _set_base(rows: DataFrame, table_dir: str, through: int) -> None:
 
 def _last_folded(spark: SparkSession, table_dir: str) -> int | None:
     """The last batch that the base in force holds, or None without a base."""
-    folded = _read_if_there(spark, f"{table_dir}/folded")
+    folded = read_if_there(spark, f"{table_dir}/folded")
     return None if folded is None else folded.agg(F.max("last_batch")).first()[0]
 
 
-def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if there is none; any other failure is raised."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def start_profile_stream(purchases: DataFrame, shoppers: DataFrame, table_dir: str,
                          checkpoint_dir: str, available_now: bool = True,
                          fold_every: int = 50) -> StreamingQuery:
@@ -125,7 +115,7 @@ def read_profile_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current profile: per ``cust_id``, its row from the latest batch."""
     folded = _last_folded(spark, table_dir)
     base = spark.read.parquet(f"{table_dir}/base/through={folded}").withColumn("batch_id", F.lit(BEFORE_ALL))
-    changes = _read_if_there(spark, f"{table_dir}/changes/after={folded}")
+    changes = read_if_there(spark, f"{table_dir}/changes/after={folded}")
     rows = base if changes is None else base.unionByName(
         changes.select(*PROFILE_COLUMNS, F.col("batch_id").cast("int")))
     latest = rows.groupBy("cust_id").agg(

@@ -1,13 +1,18 @@
 """Streaming profile and ingest: equal to the batch jobs, restart-safe."""
 
 import os
+import random
+from collections import Counter
+
+import pytest
 
 from pyspark.sql import functions as F
 
+from ledgerpoint.operators import spatial
 from ledgerpoint.plans import reports, streams
 from ledgerpoint.sources import landing
 from ledgerpoint.streaming import landing as ingest
-from ledgerpoint.streaming import profile
+from ledgerpoint.streaming import outliers, profile
 from tests.helpers import assert_same_rows, spark_rows
 
 
@@ -95,3 +100,37 @@ def test_tables_stored_as_folders_are_streamed_whole(spark, sf_small, scratch):
     assert_same_rows(streamed, [tuple(r) for r in reports.run_customer_profile(spark, sf_small).collect()])
     lines = streams.run_streaming_landing_ingest(spark, scratch)
     assert_same_rows(lines, [tuple(r) for r in streams.run_streaming_landing_ingest(spark, sf_small).collect()])
+
+
+@pytest.mark.parametrize("k, fold_every", [(3, 50), (6, 2)])
+def test_outlier_stream_equals_the_batch_result_after_every_restart(spark, scratch, k, fold_every):
+    rng = random.Random(k)
+    rows = [(rng.randint(-90, 90), rng.randint(-90, 90)) for _ in range(260)] + [(400, -400)] * 5 + [(2**62, 1)]
+    points = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "n long, x long, y long")
+    inbox, table, ckpt = (os.path.join(scratch, name) for name in ("inbox", "table", "ckpt"))
+    files = _split(points, os.path.join(scratch, "staging"), 5)
+    for first, last in [(0, 1), (1, 4), (4, 5), (5, 5)]:
+        _deliver(files[first:last], inbox, first)
+        stream = outliers.point_stream(spark, inbox, files_per_batch=1)
+        outliers.start_outlier_stream(stream, 12, k, table, ckpt, fold_every=fold_every).awaitTermination()
+        expected = Counter(map(tuple, spatial.distance_outliers_by_pairs(spark.read.parquet(inbox), 12, k).collect()))
+        found = outliers.read_outlier_table(spark, table).collect()
+        assert {(row.x, row.y): row.copies for row in found} == expected and len(found) == len(expected)
+
+
+def test_a_batch_of_points_that_stopped_midway_counts_once(spark, scratch):
+    table = os.path.join(scratch, "table")
+    first, second = (spark.createDataFrame(rows, "x long, y long") for rows in ([(0, 0), (50, 50)], [(1, 1), (50, 50)]))
+    outliers._take_in(first, 0, 5, 1, table, 50)
+    # What a batch leaves that stopped before it was in force.
+    second.selectExpr("x", "y", "7L AS copies").write.parquet(f"{table}/points/since=0/batch_id=1")
+    assert {(r.x, r.y, r.copies) for r in outliers.read_outlier_table(spark, table).collect()} == {(0, 0, 1), (50, 50, 1)}
+    for _ in range(2):
+        outliers._take_in(second.limit(1), 1, 5, 1, table, 50)
+        assert {tuple(r) for r in outliers.read_outlier_table(spark, table).collect()} == {(50, 50, 1)}
+
+
+def test_outlier_stream_runner_equals_batch(spark, sf_small):
+    found = streams.run_streaming_distance_outliers(spark, sf_small, 200, 10).collect()
+    expected = Counter(map(tuple, spatial.distance_outliers(spark.read.parquet(f"{sf_small}/plane_points.parquet"), 200, 10).collect()))
+    assert {(row.x, row.y): row.copies for row in found} == expected
