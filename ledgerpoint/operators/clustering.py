@@ -77,6 +77,11 @@ def _nearest_block(x: np.ndarray, y: np.ndarray, cx: np.ndarray, cy: np.ndarray)
     return pos, best
 
 
+def nearest(x: np.ndarray, y: np.ndarray, centroids: list[Centroid]) -> tuple[np.ndarray, np.ndarray]:
+    """Position of each point's nearest centroid in order of their ids, and its squared distance."""
+    return _nearest_block(x, y, *_arrays(centroids)[1:])
+
+
 def _assign_batches(centroids: list[Centroid]):
     ids, cx, cy = _arrays(centroids)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerpoint.operators import clustering, density, spatial
+from ledgerpoint.operators import clustering, density, outlines, seeding, spatial
 from ledgerpoint.plans import landing_reports
 from ledgerpoint.schemas import CENTROIDS
 from ledgerpoint.session import scratch_path
@@ -75,6 +75,14 @@ def kmeans_cluster_summary(points: DataFrame, seeds: DataFrame, max_rounds: int
         F.coalesce("sse", F.lit(0.0)).alias("sse"))
 
 
+def kmeans_cluster_outlines(points: DataFrame, seeds: DataFrame, max_rounds: int = 6,
+                            tol: float = 0.1) -> DataFrame:
+    """Corners of the smallest convex polygon around each final cluster."""
+    run = clustering.kmeans(points, seeds, max_rounds, tol)
+    assigned = clustering.assign_nearest(points, run.centroids)
+    return outlines.group_outlines(assigned, "centroid_id")
+
+
 def kmeans_all_seed_sets(points: DataFrame, seed_centroids: DataFrame, max_rounds: int = 6,
                          tol: float = 0.1) -> DataFrame:
     """k-means from every seed set, run side by side over shared passes."""
@@ -164,6 +172,16 @@ def run_kmeans_cluster_summary(spark: SparkSession, data_dir: str,
     return kmeans_cluster_summary(_points(spark, data_dir), _seeds(spark, data_dir, seed_set))
 
 
+def run_kmeans_cluster_outlines(spark: SparkSession, data_dir: str, seed_set: int = 1) -> DataFrame:
+    return kmeans_cluster_outlines(_points(spark, data_dir), _seeds(spark, data_dir, seed_set))
+
+
+def run_kmeans_seeds_from_points(spark: SparkSession, data_dir: str, k: int = 20, seed: int = 1) -> DataFrame:
+    """Seeds as read back from the centroid file that a k-means job starts from."""
+    seeds = seeding.seeds_from_points(_points(spark, data_dir), k, seed)
+    return centroid_file_roundtrip(seeds, scratch_path(spark, "seeds"))
+
+
 def run_kmeans_all_seed_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans_all_seed_sets(_points(spark, data_dir), tables.seed_centroids(spark, data_dir))
 
