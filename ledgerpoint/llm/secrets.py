@@ -2,9 +2,13 @@
 
 Credentials found by the patterns are labelled examples.  For each kind, their
 prefix tree is folded into a small probabilistic automaton: two states merge when
-the frequencies of what follows them could come from one distribution.  Every
-other token that could be a credential is then scored by each automaton, and is
-reported when its format is as likely as that of the examples.
+the frequencies of what follows them could come from one distribution.  One more
+automaton is inferred from tokens of ordinary text.  Every other token that is long
+enough is then scored, and is reported when its format is as likely as that of the
+examples and far less likely in ordinary text.
+
+The texts are read twice, to collect examples and to search.  Only the kinds of
+characters in an example leave the task that found it, never the credential.
 """
 
 from __future__ import annotations
@@ -17,9 +21,9 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import xxhash
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ledgerpoint.llm.storage import saved
 from ledgerpoint.sources.tables import read_table
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -30,50 +34,68 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex")
 INFERRED = "format"
 
-# Other tokens that are scored: long enough, and with a digit.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}", re.ASCII)
-DIGIT = re.compile(r"[0-9]")
+# All other tokens of this length are scored, without the full stops after them.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{8,}", re.ASCII)
 
-# Labelled credentials of each kind that an automaton is inferred from, at most and at least.
-EXAMPLES, FEWEST_EXAMPLES = 2_000, 30
+# Examples of each kind that an automaton is inferred from, at most and at least, and their greatest length.
+EXAMPLES, FEWEST_EXAMPLES, EXAMPLE_CHARS = 2_000, 30, 256
 # Chance of keeping two states apart that are the same.
 MERGE_ERROR = 0.05
 # Share of the examples whose likelihood is too low, or too high, to count as usual.
 TAIL = 0.005
+# How many times likelier a token must be as a credential than as ordinary text.
+LEAST_ODDS = 1_000
 REPLACEMENT = "<SECRET>"
+CACHED_FORMATS = 100_000
 
 # Characters that a format does not tell apart share a symbol.
-SYMBOLS = {**dict.fromkeys("0123456789", 0), **dict.fromkeys("abcdef", 1), **dict.fromkeys("ghijklmnopqrstuvwxyz", 2),
-           **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", 3), **{c: 4 + i for i, c in enumerate("+/_.=-")}}
+SYMBOLS = str.maketrans({**dict.fromkeys("0123456789", "0"), **dict.fromkeys("abcdef", "1"),
+                         **dict.fromkeys("ghijklmnopqrstuvwxyz", "2"), **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "3"),
+                         **{c: str(4 + i) for i, c in enumerate("+/_.=-")}})
 SYMBOL_COUNT = 10
 
 
 @dataclass(frozen=True)
 class FormatAutomaton:
     """``following[s, x]`` is the state after symbol ``x`` in state ``s`` and ``log_chance`` its
-    log probability; the last column of ``log_chance`` is that of the end.  A token only fits
-    if some example is made of the same symbols: a number of digits alone is no hexadecimal key."""
+    log probability; the last column of ``log_chance`` is that of the end.  ``usual`` is the range
+    in which the examples' likelihoods lie."""
 
     following: np.ndarray
     log_chance: np.ndarray
     usual: tuple[float, float] = (-np.inf, np.inf)
-    mixes: frozenset[frozenset[int]] = frozenset()
 
-    def likelihood(self, token: str) -> float:
+    def likelihood(self, symbols: str) -> float:
         """Mean log probability per character."""
         state, total = 0, 0.0
-        for char in token:
-            symbol = SYMBOLS[char]
+        for symbol in map(int, symbols):
             total += self.log_chance[state, symbol]
             state = self.following[state, symbol]
-        return float(total + self.log_chance[state, -1]) / (len(token) + 1)
+        return float(total + self.log_chance[state, -1]) / (len(symbols) + 1)
+
+
+class SecretFormats(dict):
+    """Whether a token of given symbols looks like a credential; remembers short ones."""
 
-    def fits(self, token: str) -> bool:
-        return mix_of(token) in self.mixes and self.usual[0] <= self.likelihood(token) <= self.usual[1]
+    def __init__(self, formats: list[FormatAutomaton], ordinary: FormatAutomaton):
+        super().__init__()
+        self.formats, self.ordinary = formats, ordinary
 
+    def __missing__(self, symbols: str) -> bool:
+        least = self.ordinary.likelihood(symbols) + np.log(LEAST_ODDS) / (len(symbols) + 1)
+        fits = any(low <= likelihood <= high and likelihood >= least for low, high, likelihood in
+                   ((*automaton.usual, automaton.likelihood(symbols)) for automaton in self.formats))
+        if len(self) >= CACHED_FORMATS:
+            self.clear()
+        if len(symbols) <= 64:
+            self[symbols] = fits
+        return fits
 
-def mix_of(token: str) -> frozenset[int]:
-    return frozenset(SYMBOLS[char] for char in token)
+    def spans(self, text: str, known: list[tuple[int, int, int, str]]) -> list[tuple[int, int]]:
+        """Start and end of all tokens outside the ``known`` spans that look like a credential."""
+        if not self.formats:
+            return []
+        return [(start, end) for start, end, token in candidates(text, known) if self[token.translate(SYMBOLS)]]
 
 
 def base_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -88,12 +110,19 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 def candidates(text: str, known: list[tuple[int, int, int, str]]) -> list[tuple[int, int, str]]:
     """Tokens outside the known spans that could be credentials."""
-    return [(m.start(), m.end(), m[0]) for m in CANDIDATE.finditer(text)
-            if DIGIT.search(m[0]) and not any(start < m.end() and m.start() < end for start, _, end, _ in known)]
+    found, i, reached = [], 0, 0
+    for match in CANDIDATE.finditer(text):
+        while i < len(known) and known[i][0] < match.end():
+            reached = max(reached, known[i][2])
+            i += 1
+        token = match[0].rstrip(".")
+        if reached <= match.start() and len(token) >= ASSIGNED_CHARS:
+            found.append((match.start(), match.start() + len(token), token))
+    return found
 
 
 def infer_automaton(examples: list[str]) -> FormatAutomaton:
-    """Fold the prefix tree of ``examples`` into a probabilistic automaton.
+    """Fold the prefix tree of ``examples``, given as symbols, into a probabilistic automaton.
 
     States are taken breadth first.  Each one merges with the first accepted state
     that it is compatible with, or is accepted as a new state.
@@ -103,7 +132,7 @@ def infer_automaton(examples: list[str]) -> FormatAutomaton:
     for example in examples:
         node = 0
         counts[0] += 1
-        for symbol in (SYMBOLS[char] for char in example):
+        for symbol in map(int, example):
             if symbol not in children[node]:
                 children[node][symbol] = len(children)
                 children.append({})
@@ -167,50 +196,45 @@ def infer_automaton(examples: list[str]) -> FormatAutomaton:
             following[i, symbol] = number[child]
     for example in examples:
         i = 0
-        for symbol in (SYMBOLS[char] for char in example):
+        for symbol in map(int, example):
             passed[i, symbol] += 1
             i = following[i, symbol]
         passed[i, -1] += 1
     chance += passed
     automaton = FormatAutomaton(following, np.log(chance / chance.sum(axis=1, keepdims=True)))
+    if not examples:
+        return automaton
     usual = np.quantile([automaton.likelihood(example) for example in examples], [TAIL, 1 - TAIL])
-    return FormatAutomaton(following, automaton.log_chance, (float(usual[0]), float(usual[1])),
-                           frozenset(map(mix_of, examples)))
+    return FormatAutomaton(following, automaton.log_chance, (float(usual[0]), float(usual[1])))
+
 
+def infer_formats(docs: DataFrame, examples: int = EXAMPLES) -> SecretFormats:
+    """An automaton for each kind with enough distinct credentials, and one for ordinary text.
 
-def scan(docs: DataFrame) -> DataFrame:
-    """One pass over all texts: ``doc_id``, the ``base`` spans and the ``others`` to score."""
+    Each is inferred from a bounded sample.  Ordinary text gives one token of each distinct text.
+    """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            base, others = [], []
+            rows = []
             for text in batch.column("text"):
                 text = text.as_py() or ""
-                base.append(base_spans(text))
-                others.append(candidates(text, base[-1]))
-            named = lambda rows, names: [[dict(zip(names, row)) for row in found] for found in rows]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()),
-                 pa.array(named(base, ("start", "kind", "end", "value")), pa.list_(pa.struct(
-                     [("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("value", pa.string())]))),
-                 pa.array(named(others, ("start", "end", "value")), pa.list_(pa.struct(
-                     [("start", pa.int64()), ("end", pa.int64()), ("value", pa.string())])))],
-                ["doc_id", "base", "others"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        search, "doc_id long, base array<struct<start:long,kind:int,end:long,value:string>>, "
-                "others array<struct<start:long,end:long,value:string>>")
-
-
-def infer_formats(scanned: DataFrame, examples: int = EXAMPLES) -> list[FormatAutomaton]:
-    """An automaton for each kind with enough distinct credentials, from a bounded sample of them."""
-    values = scanned.select(F.explode("base").alias("span")).select("span.kind", "span.value").distinct()
-    found = []
-    for kind in range(len(KINDS)):
-        sample = [row.value for row in values.where(F.col("kind") == kind)
-                  .orderBy(F.xxhash64("value"), "value").limit(examples).collect()]
-        if len(sample) >= FEWEST_EXAMPLES:
-            found.append(infer_automaton(sample))
-    return found
+                known = base_spans(text)
+                rows += [(kind, xxhash.xxh3_64_intdigest(value), value) for _, kind, _, value in known]
+                if others := candidates(text, known):
+                    key = xxhash.xxh3_64_intdigest(text)
+                    rows.append((len(KINDS), key, others[key % len(others)][2]))
+            rows = [(kind, key - 2**63, value.translate(SYMBOLS)) for kind, key, value in rows if len(value) <= EXAMPLE_CHARS]
+            kinds, keys, symbols = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(keys, pa.int64()),
+                                              pa.array(symbols, pa.string())], ["kind", "key", "symbols"])
+
+    found = docs.select("text").mapInArrow(search, "kind int, key long, symbols string").distinct()
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("key", "symbols"))
+    samples: dict[int, list[str]] = {kind: [] for kind in range(len(KINDS) + 1)}
+    for row in found.withColumn("place", place).where(F.col("place") <= examples).collect():
+        samples[row.kind].append(row.symbols)
+    ordinary = infer_automaton(samples.pop(len(KINDS)))
+    return SecretFormats([infer_automaton(sample) for sample in samples.values() if len(sample) >= FEWEST_EXAMPLES], ordinary)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -219,29 +243,30 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; NULL counts as an empty text.  Returns
     ``doc_id``, ``n_assign``, ``n_access``, ``n_hex``, ``base_sha256`` (digest of the
     fixed patterns' spans) and ``spans`` (those and the inferred ones), both written
-    as ``kind:start:end`` in code points, by start and joined by commas.
+    as ``kind:start:end`` in code points, by start and joined by commas.  Repeated rows
+    each give a row.
     """
-    scanned = saved(scan(docs), "secrets")
-    automata = infer_formats(scanned)
+    formats = infer_formats(docs)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for base, others in zip(batch.column("base").to_pylist(), batch.column("others").to_pylist()):
-                known = [(s["start"], s["kind"], s["end"]) for s in base]
-                more = [(s["start"], len(KINDS), s["end"]) for s in others
-                        if any(automaton.fits(s["value"]) for automaton in automata)]
+            for text in batch.column("text"):
+                text = text.as_py() or ""
+                base = base_spans(text)
+                known = [(start, kind, end) for start, kind, end, _ in base]
+                more = [(start, len(KINDS), end) for start, end in formats.spans(text, base)]
                 kinds = [kind for _, kind, _ in known]
                 rows.append((*(kinds.count(i) for i in range(len(KINDS))),
                              hashlib.sha256(_written(known).encode()).hexdigest(), _written(sorted(known + more))))
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]),
+                [batch.column("doc_id").cast(pa.int64()), *(pa.array(c, pa.int64()) for c in columns[:3]),
                  *(pa.array(c, pa.string()) for c in columns[3:])],
                 ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
 
-    return scanned.mapInArrow(report, "doc_id long, n_assign long, n_access long, n_hex long, "
-                                      "base_sha256 string, spans string")
+    return docs.select("doc_id", "text").mapInArrow(
+        report, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
@@ -249,20 +274,19 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
 
     Of an assignment only the assigned value goes, so that the text still reads well.
     """
-    automata = infer_formats(saved(scan(docs), "secrets"))
+    formats = infer_formats(docs)
 
     @F.pandas_udf("string")
     def redacted(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: _redact(text, automata), na_action="ignore")
+        return texts.map(lambda text: _redact(text, formats), na_action="ignore")
 
     return docs.withColumn("text", redacted("text"))
 
 
-def _redact(text: str, automata: list[FormatAutomaton]) -> str:
+def _redact(text: str, formats: SecretFormats) -> str:
     known = base_spans(text)
     spans = [(end - len(value), end) for _, _, end, value in known]
-    spans += [(start, end) for start, end, value in candidates(text, known)
-              if any(automaton.fits(value) for automaton in automata)]
+    spans += formats.spans(text, known)
     parts, at = [], 0
     for start, end in sorted(spans):
         if start >= at:
