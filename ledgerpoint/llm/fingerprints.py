@@ -24,9 +24,10 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
 
     Words part at white space.  A text of one to four words is one shingle; NULL
     and a text without words have no hashes.  The steps are separate projections,
-    so that each array is computed once.
+    so that each array is computed once.  Other columns stay, whatever their names; rows may repeat.
     """
-    words, hashes, below = f"{name}_words", f"{name}_shingles", f"{name}_below"
+    unused = "_" * max(map(len, df.columns))
+    words, hashes, below = f"{unused}words", f"{unused}shingles", f"{unused}below"
     count = F.size(words)
     runs = F.sequence(F.lit(0), F.greatest(count - SHINGLE_WORDS, F.lit(0)))
     run_hash = lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE_WORDS)))
