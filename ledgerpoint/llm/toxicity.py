@@ -111,11 +111,17 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, toxic_sample: int, clean_sample: int) -> SeverityModel:
-    """Choose features and fit the model on a bounded sample of labelled documents."""
+    """Choose features and fit the model on a bounded sample of labelled documents.
+
+    The sample holds a larger share of the toxic labels than of the clean ones where there are
+    many of both.  The thresholds are raised by as much, so that chances fit all labels.
+    """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("is_toxic"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     sample = (known.where("is_toxic = 1").orderBy(*order).limit(toxic_sample)
               .unionByName(known.where("is_toxic = 0").orderBy(*order).limit(clean_sample)))
+    labelled = dict(known.groupBy("is_toxic").count().collect())
+    rarer = np.log(max(1.0, labelled.get(0, 0) / clean_sample) / max(1.0, labelled.get(1, 0) / toxic_sample))
     # The sample has a fixed number of ids at most, so it can be sent to every task.
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     # Copies of a text count once.
@@ -144,7 +150,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, toxic_sample: int, clean_sa
     texts.unpersist()
     grades = severity_grades(rows["is_toxic"].to_numpy(), rows["hits"].to_numpy())
     weights, thresholds = fit_ordinal([np.asarray(x, dtype=np.int64) for x in rows["features"]], grades, len(index) + 1)
-    return SeverityModel(index, weights, thresholds)
+    return SeverityModel(index, weights, thresholds + rarer)
 
 
 def severity_grades(toxic: np.ndarray, hits: np.ndarray) -> np.ndarray:
