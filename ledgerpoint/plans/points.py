@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerpoint.operators import clustering, density, outlines, seeding, spatial
+from ledgerpoint.operators import clustering, density, outlines, rectangles, seeding, spatial
 from ledgerpoint.plans import landing_reports
 from ledgerpoint.schemas import CENTROIDS
 from ledgerpoint.session import scratch_path
@@ -149,6 +149,12 @@ def run_density_clusters(spark: SparkSession, data_dir: str, r: int = 50, k: int
     return density.density_clusters(_points(spark, data_dir), r, k)
 
 
+def run_rectangle_point_counts(spark: SparkSession, data_dir: str, seed_set: int = 3) -> DataFrame:
+    """Points in each rectangle that two centres of a seed set span."""
+    spans = rectangles.rectangles_between(_seeds(spark, data_dir, seed_set))
+    return rectangles.points_in_rectangles(_points(spark, data_dir), spans)
+
+
 def run_assign_nearest_centroid(spark: SparkSession, data_dir: str,
                                 seed_set: int = 2) -> DataFrame:
     return assign_nearest_centroid(_points(spark, data_dir), _seeds(spark, data_dir, seed_set))
