@@ -47,6 +47,17 @@ def spark():
     session.stop()
 
 
+@pytest.fixture()
+def no_large_broadcast(spark):
+    """Fails a query that broadcasts more than 4 KB, or anything on account of its measured size."""
+    limits = {"spark.sql.maxBroadcastTableSize": "4k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    for key, value in limits.items():
+        spark.conf.set(key, value)
+    yield
+    for key in limits:
+        spark.conf.unset(key)
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
