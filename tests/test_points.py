@@ -226,3 +226,8 @@ def test_rounds_of_other_seeds_are_refused(spark, scratch):
         clustering.kmeans(points, [(0, 9.0, 9.0)], state_dir=f"{scratch}/state")
     shorter = clustering.kmeans(points, first, max_rounds=1, state_dir=f"{scratch}/state")
     assert shorter.rounds == run.rounds[:2]
+
+
+def test_radius_pairs_do_not_broadcast_the_points(spark, sf_small, no_large_broadcast):
+    points = spark.read.parquet(f"{sf_small}/plane_points.parquet")
+    assert_same_rows(spatial.radius_pairs(points, 10), sql_rows(sf_small, reference_sql("radius_pairs")))
