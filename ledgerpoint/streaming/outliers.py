@@ -75,7 +75,8 @@ def _take_in(batch: DataFrame, batch_id: int, r: int, k: int, table_dir: str, fo
     points = so_far.groupBy("x", "y").agg(F.sum("copies").alias("copies"))
 
     brought = spatial.rows_within(arrived.select("x", "y"), points, r)
-    earlier = _outliers_after(spark, table_dir, last).join(arrived.select("x", "y"), ["x", "y"], "left_anti")
+    # The hint keeps a large batch from being broadcast on account of its small compressed files.
+    earlier = _outliers_after(spark, table_dir, last).join(arrived.select("x", "y").hint("merge"), ["x", "y"], "left_anti")
     gained = spatial.rows_within(earlier.select("x", "y"), arrived, r).select("x", "y", F.col("within").alias("gained"))
     grown = earlier.join(gained, ["x", "y"], "left").select(
         "x", "y", "copies", (F.col("within") + F.coalesce("gained", F.lit(0))).alias("within"))

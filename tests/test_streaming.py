@@ -134,3 +134,12 @@ def test_outlier_stream_runner_equals_batch(spark, sf_small):
     found = streams.run_streaming_distance_outliers(spark, sf_small, 200, 10).collect()
     expected = Counter(map(tuple, spatial.distance_outliers(spark.read.parquet(f"{sf_small}/plane_points.parquet"), 200, 10).collect()))
     assert {(row.x, row.y): row.copies for row in found} == expected
+
+
+def test_outlier_stream_does_not_broadcast_the_points(spark, scratch, no_large_broadcast):
+    table = os.path.join(scratch, "table")
+    # Every point stands alone until the second batch repeats it.
+    points = spark.range(2000).selectExpr("id * 100 AS x", "id % 7 AS y")
+    for batch_id, left in [(0, 2000), (1, 0)]:
+        outliers._take_in(points, batch_id, 5, 1, table, 50)
+        assert outliers.read_outlier_table(spark, table).count() == left
