@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerpoint.operators import clustering, spatial
 from ledgerpoint.plans import points as pp
 from ledgerpoint.plans.sql import reference_sql
-from tests.helpers import assert_same_rows, duck, sql_rows
+from tests.helpers import assert_same_rows, duck, shuffled_rows, sql_rows
 
 SQL_CHECKED = ["duplicate_points", "grid_cell_counts", "neighbor_counts", "radius_pairs",
                "distance_outliers", "assign_nearest_centroid", "kmeans_single_round",
@@ -231,3 +231,22 @@ def test_rounds_of_other_seeds_are_refused(spark, scratch):
 def test_radius_pairs_do_not_broadcast_the_points(spark, sf_small, no_large_broadcast):
     points = spark.read.parquet(f"{sf_small}/plane_points.parquet")
     assert_same_rows(spatial.radius_pairs(points, 10), sql_rows(sf_small, reference_sql("radius_pairs")))
+
+
+def test_radius_pairs_shuffle_few_copies(spark, sf_mid):
+    points = spark.read.parquet(f"{sf_mid}/plane_points.parquet")
+    pairs = spatial.radius_pairs(points, 10)
+    pairs.collect()
+    # The points are shuffled once to find the distinct ones and once by cell, besides their copies.
+    assert shuffled_rows(pairs) < 7 * points.count()
+
+
+def test_radius_pairs_with_a_huge_radius(spark):
+    r = 10**9
+    # Made-up points in the corners of neighbouring cells, far apart and close together.
+    ends = [-r, -1, 0, r, 2 * r - 1, 2 * r]
+    rows = [(x, y) for x in ends for y in ends]
+    near = {(*a, *b, d2) for a in rows for b in rows
+            if 0 < (d2 := (a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2) <= r * r}
+    found = [tuple(p) for p in spatial.radius_pairs(_pts(spark, rows), r).collect()]
+    assert len(found) == len(near) and set(found) == near
