streaming_distance_outliers: settle points of full blocks before comparing any

Symptom: With ten times the points on the same area, a batch took fourteen times the CPU time and eleven times the shuffle.
Evidence: Every arriving point was copied to nine cells and compared with all its neighbours: 172 million pairs for 2,000,000 points, of which 1,963 places were outliers.
Fix: Blocks in which the batch and the earlier outliers alone hold more than k rows are dropped by their count. The remaining points and the earlier outliers are counted in one join, over cells twice as wide, and copied only to cells within the radius.
Effect: at 1 GB of input CPU 1561 -> 347 s, shuffle 4.98 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.20 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 654 -> 202 MB; at 6 GB of input CPU 11594 -> 960 s, shuffle 20.39 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.93 GB, longest task 68 -> 22 s, peak JVM execution memory of a task 612 -> 604 MB; with hot keys, at 1 GB of input CPU 1464 -> 381 s, shuffle 4.98 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.20 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 654 -> 202 MB.

@@ -2,8 +2,8 @@
 
 Points only ever gain neighbours, so a point that has enough of them is done with for
 good.  A micro-batch therefore asks about two kinds of points only: those that it
-brings, which are counted among all points so far, and the outliers so far, whose
-counts grow by the new points near them.
+brings and the outliers so far.  Where enough of them lie in one small block, its
+count settles them.  Only the others are compared with the points around them.
 
 Everything is kept as Parquet below one folder:
 
@@ -74,14 +74,13 @@ def _take_in(batch: DataFrame, batch_id: int, r: int, k: int, table_dir: str, fo
     so_far = spark.read.parquet(f"{table_dir}/points/since={start}").where(F.col("batch_id") <= batch_id)
     points = so_far.groupBy("x", "y").agg(F.sum("copies").alias("copies"))
 
-    brought = spatial.rows_within(arrived.select("x", "y"), points, r)
-    # The hint keeps a large batch from being broadcast on account of its small compressed files.
-    earlier = _outliers_after(spark, table_dir, last).join(arrived.select("x", "y").hint("merge"), ["x", "y"], "left_anti")
-    gained = spatial.rows_within(earlier.select("x", "y"), arrived, r).select("x", "y", F.col("within").alias("gained"))
-    grown = earlier.join(gained, ["x", "y"], "left").select(
-        "x", "y", "copies", (F.col("within") + F.coalesce("gained", F.lit(0))).alias("within"))
+    side = 2 * r
+    # The batch's rows and those of earlier outliers are different rows, so no block seems fuller than it is.
+    unsettled = arrived.select("x", "y", "copies").union(_outliers_after(spark, table_dir, last).select("x", "y", "copies"))
+    unsettled = spatial.celled(unsettled, side).repartition("gx", "gy")
+    asked = spatial.sparse_points(unsettled, side, r, k).select("x", "y", "gx", "gy").distinct()
     # A point counts itself among the rows within reach.
-    (brought.unionByName(grown).where(F.col("within") <= k)
+    (spatial.rows_within(asked, spatial.celled(points, side), side, r).where(F.col("within") <= k)
      .write.mode("overwrite").parquet(f"{table_dir}/outliers/batch_id={batch_id}"))
 
     if batch_id - start >= fold_every:

@@ -143,3 +143,26 @@ def test_outlier_stream_does_not_broadcast_the_points(spark, scratch, no_large_b
     for batch_id, left in [(0, 2000), (1, 0)]:
         outliers._take_in(points, batch_id, 5, 1, table, 50)
         assert outliers.read_outlier_table(spark, table).count() == left
+
+
+def test_points_of_a_full_block_are_settled_before_any_are_compared(spark, scratch, monkeypatch):
+    asked, rows_within = [], spatial.rows_within
+
+    def counted(points, *rest):
+        asked.append(points.count())
+        return rows_within(points, *rest)
+
+    monkeypatch.setattr(spatial, "rows_within", counted)
+    square = [(x, y) for x in range(40) for y in range(40)]
+    outliers._take_in(spark.createDataFrame([*square, (500, 500)], "x long, y long"), 0, 10, 3, scratch, 50)
+    assert asked == [1]
+    assert [tuple(r) for r in outliers.read_outlier_table(spark, scratch).collect()] == [(500, 500, 1)]
+
+
+def test_outlier_stream_takes_points_without_coordinates_repeats_and_empty_batches(spark, scratch):
+    batches = [([(0, 0), (0, 0), (None, 0), (0, None), (-9, -9)], {(0, 0, 2), (-9, -9, 1)}),
+               ([], {(0, 0, 2), (-9, -9, 1)}),
+               ([(0, 0), (-9, -9), (None, None)], {(-9, -9, 2)})]
+    for batch_id, (rows, left) in enumerate(batches):
+        outliers._take_in(spark.createDataFrame(rows, "x long, y long"), batch_id, 5, 2, scratch, 50)
+        assert {tuple(r) for r in outliers.read_outlier_table(spark, scratch).collect()} == left
